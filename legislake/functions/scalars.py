@@ -26,28 +26,18 @@ def empty_to_null(c: ColumnOrName) -> Column:
 
 def trim_ws(c: ColumnOrName) -> Column:
     """Trim spaces, tabs and line breaks at both ends (Spark's `trim` only drops spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
 
 
-# Accepted date shapes: plain year-month-day (1-2 digit fields), RFC 3339 with a
-# time and zone, and year-month-day hour:minute:second.
-_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_RFC3339 = r"^(\d{4})-(\d{2})-(\d{2})[Tt ](\d{2}):(\d{2}):(\d{2})(\.\d+)?([Zz]|[+-](\d{2}):(\d{2}))$"
-_YMD_HMS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-
-
-def _date_from_parts(text: Column, pattern: str) -> Column:
-    y = F.regexp_extract(text, pattern, 1)
-    m = F.lpad(F.regexp_extract(text, pattern, 2), 2, "0")
-    d = F.lpad(F.regexp_extract(text, pattern, 3), 2, "0")
-    return F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd"))
-
-
-def _time_ok(text: Column, pattern: str, hour: int, minute: int, second: int) -> Column:
-    h = F.regexp_extract(text, pattern, hour).cast("int")
-    mi = F.regexp_extract(text, pattern, minute).cast("int")
-    s = F.regexp_extract(text, pattern, second).cast("int")
-    return (h <= 23) & (mi <= 59) & (s <= 60)
+# Accepted date shapes, as one pattern: plain year-month-day (1-2 digit month
+# and day), year-month-day hour:minute:second, and RFC 3339 with a time and a
+# zone. Time fields are range-checked here; the date itself by `try_to_date`.
+_DATE_SHAPES = (
+    r"^\d{4}-\d{1,2}-\d{1,2}$"
+    r"|^\d{4}-\d{1,2}-\d{1,2} ([01]?\d|2[0-3]):[0-5]?\d:([0-5]?\d|60)$"
+    r"|^\d{4}-\d{2}-\d{2}[Tt ]([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)$"
+)
+_DATE_PART = r"^(\d{4}-\d{1,2}-\d{1,2})"
 
 
 def parse_date(c: ColumnOrName) -> tuple[Column, Column]:
@@ -61,20 +51,7 @@ def parse_date(c: ColumnOrName) -> tuple[Column, Column]:
     NULL input counts as empty.
     """
     t = trim_ws(_col(c))
-    rfc_zone_ok = F.when(
-        F.regexp_extract(t, _RFC3339, 9) == "", F.lit(True)
-    ).otherwise(
-        (F.regexp_extract(t, _RFC3339, 9).cast("int") <= 23)
-        & (F.regexp_extract(t, _RFC3339, 10).cast("int") <= 59)
-    )
-    parsed = (
-        F.when(t.rlike(_YMD), _date_from_parts(t, _YMD))
-        .when(
-            t.rlike(_RFC3339) & _time_ok(t, _RFC3339, 4, 5, 6) & rfc_zone_ok,
-            _date_from_parts(t, _RFC3339),
-        )
-        .when(t.rlike(_YMD_HMS) & _time_ok(t, _YMD_HMS, 4, 5, 6), _date_from_parts(t, _YMD_HMS))
-    )
+    parsed = F.when(t.rlike(_DATE_SHAPES), F.try_to_date(F.regexp_extract(t, _DATE_PART, 1), "y-M-d"))
     empty = t.isNull() | (t == "")
     date = F.when(~empty, parsed)
     invalid = ~empty & parsed.isNull()
@@ -84,7 +61,7 @@ def parse_date(c: ColumnOrName) -> tuple[Column, Column]:
 def parse_int(c: ColumnOrName) -> Column:
     """A strict 32-bit integer: optional sign and digits only, no spaces; else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?\d{1,10}$"), F.try_cast(c, "int"))
+    return F.when(c.rlike(r"^[+-]?\d{1,10}$"), c.try_cast("int"))
 
 
 def bill_id(congress: ColumnOrName, billtype: ColumnOrName, number: ColumnOrName) -> Column:
