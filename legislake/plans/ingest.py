@@ -24,14 +24,19 @@ from legislake.sources.docs import bill_documents, vote_documents
 
 @dataclass
 class BillIngest:
-    """Bill ingest over a fetched-file table `(seq, path, content, fetched_at)`."""
+    """Bill ingest over a fetched-file table `(seq, path, content, fetched_at)`.
+
+    `picked` optionally replaces the per-folder pick, for a run that parses
+    only the documents that changed.
+    """
 
     docs: DataFrame
+    picked: DataFrame | None = None
 
     @cached_property
     def documents(self) -> DataFrame:
         """The picked document of each bill folder (see `bill_documents`)."""
-        return bill_documents(self.docs)
+        return self.picked if self.picked is not None else bill_documents(self.docs)
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -104,10 +109,11 @@ class VoteIngest:
     """Vote ingest over a fetched-file table `(seq, path, content, fetched_at)`."""
 
     docs: DataFrame
+    picked: DataFrame | None = None
 
     @cached_property
     def documents(self) -> DataFrame:
-        return vote_documents(self.docs)
+        return self.picked if self.picked is not None else vote_documents(self.docs)
 
     @cached_property
     def normalized(self) -> DataFrame:

@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from legislake.functions import vote_position as position_label
 from legislake.operators import bills as B
+from legislake.operators import changes as C
+from legislake.operators import checks as K
+from legislake.operators import merge as M
 from legislake.plans import analytics as A
+from legislake.plans import pipeline as P
 from legislake.plans.ingest import BillIngest, VoteIngest
-from legislake.sources.docs import read_table
+from legislake.session import scratch_path
+from legislake.sources.docs import bill_documents, read_table, vote_documents
 
 
 def bill_ingest_of(spark: SparkSession, source_dir: str) -> BillIngest:
@@ -357,3 +362,208 @@ def recent_committees(spark: SparkSession, source_dir: str, as_of: dt.date | Non
 def recent_close_votes(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     v = vote_ingest_of(spark, source_dir)
     return A.recent_close_votes(v.votes, v.vote_members, as_of=as_of)
+
+
+# ---------------------------------------------------------------- manifests and change detection
+
+CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _docs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, source_dir, "bill_docs"), read_table(spark, source_dir, "vote_docs")
+
+
+def corpus_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SHA-256 of every current fetched file, the manifest the next run compares against."""
+    return C.corpus_manifest(*_docs(spark, source_dir))
+
+
+def manifest_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored manifest's usable rows; unsupported version or algorithm rows act as absent."""
+    return C.manifest_store(read_table(spark, source_dir, "file_manifest"))
+
+
+def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each path added, changed, removed or unchanged between the stored manifest and the current files."""
+    current = C.corpus_manifest(*_docs(spark, source_dir))
+    return C.snapshot_diff(manifest_store(spark, source_dir), current)
+
+
+def diff_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.diff_summary(snapshot_diff(spark, source_dir))
+
+
+def changed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Picked bill and vote files that are new or changed against the stored manifest."""
+    bill_docs, vote_docs = _docs(spark, source_dir)
+    picked = bill_documents(bill_docs).select("path", "seq", "content").unionByName(
+        vote_documents(vote_docs).select("path", "seq", "content")
+    )
+    return C.changed_files(picked, manifest_store(spark, source_dir)).select("path", "seq", "hash", "status")
+
+
+def manifest_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next manifest: stored usable rows updated with the hashes of accepted documents."""
+    bi, vi = bill_ingest_of(spark, source_dir), vote_ingest_of(spark, source_dir)
+    accepted = bi.outcomes.where("accepted").select("path", "sha256").unionByName(
+        vi.outcomes.where("accepted").select("path", "sha256")
+    )
+    return C.manifest_refresh(manifest_store(spark, source_dir), accepted)
+
+
+def run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate, changed, skipped, processed and failed counts per kind and congress, with totals."""
+    bi, vi = bill_ingest_of(spark, source_dir), vote_ingest_of(spark, source_dir)
+    usable = manifest_store(spark, source_dir)
+    outcomes = bi.outcomes.withColumn("kind", F.lit("bills")).unionByName(
+        vi.outcomes.withColumn("kind", F.lit("votes"))
+    )
+    return C.run_stats(C.classify_candidates(outcomes, usable)).select(
+        "kind", "congress", "candidates", "changed", "skipped", "processed", "failed", "has_writes"
+    )
+
+
+def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled run, votes then bills, each with its own manifest; its run statistics."""
+    bill_docs, vote_docs = _docs(spark, source_dir)
+    stats, _, _ = P.congress_sync(spark, bill_docs, vote_docs, read_table(spark, source_dir, "file_manifest"))
+    return stats
+
+
+def incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bills table after monthly incremental runs over the fetched bill files."""
+    state = P.incremental_bill_ingest(
+        spark, read_table(spark, source_dir, "bill_docs"), read_table(spark, source_dir, "file_manifest")
+    )
+    return state.tables["bills"].select(
+        "billtype",
+        "billnumber",
+        "congress",
+        "billid",
+        "introducedat",
+        "update_date",
+        "bill_status",
+        "statusat",
+        "shorttitle",
+        "officialtitle",
+        "summary_text",
+    )
+
+
+# ---------------------------------------------------------------- merges and maintenance
+
+
+def _split_bills(spark: SparkSession, source_dir: str) -> tuple[BillIngest, BillIngest]:
+    """Stored state (rows fetched before the cutoff) and batch (documents current since it)."""
+    docs = read_table(spark, source_dir, "bill_docs")
+    cut = F.lit(CUTOFF)
+    stored = BillIngest(docs.where(F.col("fetched_at") < cut)).persist()
+    batch = BillIngest(docs, picked=bill_documents(docs).where(F.col("fetched_at") >= cut)).persist()
+    return stored, batch
+
+
+def _split_votes(spark: SparkSession, source_dir: str) -> tuple[VoteIngest, VoteIngest]:
+    docs = read_table(spark, source_dir, "vote_docs")
+    cut = F.lit(CUTOFF)
+    stored = VoteIngest(docs.where(F.col("fetched_at") < cut)).persist()
+    batch = VoteIngest(docs, picked=vote_documents(docs).where(F.col("fetched_at") >= cut)).persist()
+    return stored, batch
+
+
+def upsert_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored bills merged with the batch of documents current since the cutoff."""
+    stored, batch = _split_bills(spark, source_dir)
+    return M.upsert_bills(stored.bills, batch.bills).select(
+        "billtype",
+        "billnumber",
+        "congress",
+        "billid",
+        "introducedat",
+        "summary_text",
+        "shorttitle",
+        "officialtitle",
+        "bill_status",
+        "statusat",
+        "update_date",
+    )
+
+
+def upsert_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored, batch = _split_votes(spark, source_dir)
+    return M.upsert_votes(stored.votes, batch.votes).select(
+        "voteid", "congress", "votenumber", "votedate", "question", "result", "chamber", "votetype", "bill_type", "bill_number"
+    )
+
+
+def replace_children(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows per parent after replacing the children of every reloaded bill and vote."""
+    sb, bb = _split_bills(spark, source_dir)
+    sv, bv = _split_votes(spark, source_dir)
+    bill_parents = bb.bills.select(*B.BILL_KEY)
+    all_bills = sb.bills.select(*B.BILL_KEY).unionByName(bill_parents).distinct()
+    bill_key = F.concat_ws("-", F.col("congress").cast("string"), "billtype", F.col("billnumber").cast("string"))
+    parts = []
+    for name in ["bill_actions", "bill_cosponsors", "bill_committees", "bill_subjects"]:
+        merged = M.replace_children(sb.tables()[name], bb.tables()[name], bill_parents, B.BILL_KEY)
+        counts = merged.groupBy(*B.BILL_KEY).agg(F.count(F.lit(1)).alias("children"))
+        parts.append(
+            all_bills.join(counts, B.BILL_KEY, "left").select(
+                F.lit(name).alias("table_name"), bill_key.alias("parent_key"), F.coalesce("children", F.lit(0)).alias("children")
+            )
+        )
+    vote_parents = bv.votes.select("voteid")
+    merged = M.replace_children(sv.vote_members, bv.vote_members, vote_parents, ["voteid"])
+    counts = merged.groupBy("voteid").agg(F.count(F.lit(1)).alias("children"))
+    all_votes = sv.votes.select("voteid").unionByName(vote_parents).distinct()
+    parts.append(
+        all_votes.join(counts, "voteid", "left").select(
+            F.lit("vote_members").alias("table_name"),
+            F.col("voteid").alias("parent_key"),
+            F.coalesce("children", F.lit(0)).alias("children"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("children", F.col("children").cast("long"))
+
+
+def upsert_committees(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored, batch = _split_bills(spark, source_dir)
+    return M.upsert_committees(stored.committees, B.committee_entries(batch.winners))
+
+
+def backfill_committees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The committee dimension filled from the old bridge layout that still stored names."""
+    legacy = read_table(spark, source_dir, "committee_links_legacy")
+    return M.backfill_committees(bill_ingest_of(spark, source_dir).committees, legacy)
+
+
+def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {**bill_ingest_of(spark, source_dir).tables(), **vote_ingest_of(spark, source_dir).tables()}
+
+
+def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key, required-value and reference breaches over the eight ingested tables."""
+    return K.constraint_violations(_all_tables(spark, source_dir))
+
+
+def cascade_delete(spark: SparkSession, source_dir: str, committees: list[str] = ()) -> DataFrame:
+    """Rows purged per table for bills and votes whose files were removed, with their dependents."""
+    removed = snapshot_diff(spark, source_dir).where(F.col("change") == "removed").select("path")
+    billtype, billnumber, congress = M.bill_key_of_path(F.col("path"))
+    deleted_bills = removed.select(
+        billtype.alias("billtype"), billnumber.alias("billnumber"), congress.alias("congress")
+    ).where(F.col("billtype").isNotNull()).distinct()
+    deleted_votes = removed.select(M.vote_id_of_path(F.col("path")).alias("voteid")).where(F.col("voteid").isNotNull()).distinct()
+    deleted_committees = spark.createDataFrame([(c,) for c in committees], "committee_code string")
+    _, counts = M.cascade_delete(_all_tables(spark, source_dir), deleted_bills, deleted_votes, deleted_committees)
+    return counts
+
+
+def write_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the eight tables partitioned by congress in a new folder; rows stored per table and congress."""
+    root = scratch_path(spark, "tables")
+    tables = _all_tables(spark, source_dir)
+    P.write_tables(tables, root)
+    return P.stored_counts(spark, list(tables), root)

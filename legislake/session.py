@@ -8,11 +8,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "legislake") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "legislake", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no UI.
+
+    `driver_memory` only matters in local mode, where the driver runs the tasks.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
