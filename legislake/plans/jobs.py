@@ -19,6 +19,8 @@ from legislake.operators import bills as B
 from legislake.operators import changes as C
 from legislake.operators import checks as K
 from legislake.operators import merge as M
+from legislake.operators import content as T
+from legislake.operators import search as S
 from legislake.plans import analytics as A
 from legislake.plans import pipeline as P
 from legislake.plans.ingest import BillIngest, VoteIngest
@@ -567,3 +569,103 @@ def write_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = _all_tables(spark, source_dir)
     P.write_tables(tables, root)
     return P.stored_counts(spark, list(tables), root)
+
+
+# ---------------------------------------------------------------- full-text search
+
+# Example searches: a four-word bill search and a two-word vote search.
+BILL_EXAMPLE_QUERY = "clean energy tax credit"
+VOTE_EXAMPLE_QUERY = "cloture nomination"
+# Queries of the general search jobs, using phrases, alternatives and negation.
+BILL_SEARCH_QUERY = '"public law" or tariff programs -veto'
+VOTE_SEARCH_QUERY = 'motion or "suspend the rules" -quorum'
+
+
+def bill_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted positional search terms of every ingested bill."""
+    return S.bill_postings(bill_ingest_of(spark, source_dir).bills)
+
+
+def vote_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted positional search terms of every ingested vote."""
+    return S.vote_postings(vote_ingest_of(spark, source_dir).votes)
+
+
+def _key_text(key: list[str]) -> F.Column:
+    return F.concat_ws("-", *[F.col(k).cast("string") for k in key])
+
+
+def text_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills and votes matching the general search queries, with the clause each matched."""
+    bills = bill_ingest_of(spark, source_dir).bills
+    votes = vote_ingest_of(spark, source_dir).votes
+    bm = S.text_match(S.bill_postings(bills), S.query_terms(spark, BILL_SEARCH_QUERY), S.BILL_KEY)
+    vm = S.text_match(S.vote_postings(votes), S.query_terms(spark, VOTE_SEARCH_QUERY), ["voteid"])
+    return bm.select(F.lit("bill").alias("kind"), _key_text(["congress", "billtype", "billnumber"]).alias("doc_key"), "clause").unionByName(
+        vm.select(F.lit("vote").alias("kind"), F.col("voteid").alias("doc_key"), "clause")
+    )
+
+
+def text_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cover-density rank of every bill and vote matching the general search queries."""
+    out = []
+    for kind, rows, post, query, key in [
+        ("bill", bill_ingest_of(spark, source_dir).bills, S.bill_postings, BILL_SEARCH_QUERY, S.BILL_KEY),
+        ("vote", vote_ingest_of(spark, source_dir).votes, S.vote_postings, VOTE_SEARCH_QUERY, ["voteid"]),
+    ]:
+        p = post(rows)
+        terms = S.query_terms(spark, query)
+        ranked = S.text_rank(p, terms, S.text_match(p, terms, key), key, S.rank_width(query))
+        shown = ["congress", "billtype", "billnumber"] if kind == "bill" else key
+        out.append(ranked.select(F.lit(kind).alias("kind"), _key_text(shown).alias("doc_key"), "rank"))
+    return out[0].unionByName(out[1])
+
+
+def search_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked bill search for the general bill query, at most 50 rows."""
+    bills = bill_ingest_of(spark, source_dir).bills
+    return S.search_bills(bills, S.bill_postings(bills), BILL_SEARCH_QUERY)
+
+
+def search_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked vote search for the general vote query, at most 50 rows."""
+    votes = vote_ingest_of(spark, source_dir).votes
+    return S.search_votes(votes, S.vote_postings(votes), VOTE_SEARCH_QUERY)
+
+
+def search_bills_example(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four-word example bill search, no filters, 20 rows."""
+    bills = bill_ingest_of(spark, source_dir).bills
+    return S.search_bills(bills, S.bill_postings(bills), BILL_EXAMPLE_QUERY, None, None, 20)
+
+
+def search_votes_example(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two-word example vote search, no filters, 20 rows."""
+    votes = vote_ingest_of(spark, source_dir).votes
+    return S.search_votes(votes, S.vote_postings(votes), VOTE_EXAMPLE_QUERY, None, None, 20)
+
+
+# ---------------------------------------------------------------- corpus and image catalog
+
+
+def sanitize_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rendered note's HTML cleaned against the allow-list."""
+    return T.sanitize_corpus(read_table(spark, source_dir, "rendered_notes"))
+
+
+def sanitize_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per collection, how many notes cleaning changed and how much it removed."""
+    notes = read_table(spark, source_dir, "rendered_notes")
+    return T.sanitize_audit(notes, T.sanitize_corpus(notes))
+
+
+def thumbnail_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.thumbnail_worklist(read_table(spark, source_dir, "image_catalog"))
+
+
+def thumbnail_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.thumbnail_sizes(read_table(spark, source_dir, "image_catalog"))
+
+
+def thumbnail_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.thumbnail_plan(read_table(spark, source_dir, "image_catalog"))
