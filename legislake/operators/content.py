@@ -193,7 +193,7 @@ def thumbnail_worklist(catalog: DataFrame) -> DataFrame:
     fmt = F.when(F.col("format").isNotNull(), _format_of(requested)).otherwise(
         F.coalesce(from_output, _format_of(F.lower(ext)))
     )
-    out_ext = F.element_at(F.create_map(*[F.lit(x) for kv in EXTENSION_OF.items() for x in kv]), fmt)
+    out_ext = F.try_element_at(F.create_map(*[F.lit(x) for kv in EXTENSION_OF.items() for x in kv]), fmt)
     default_out = F.concat(base, F.lit("/"), stem, F.lit(THUMB_SUFFIX + "."), out_ext)
     ok = fmt.isNotNull()
     return catalog.where(wanted).select(

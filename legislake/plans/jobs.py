@@ -26,6 +26,7 @@ from legislake.plans import pipeline as P
 from legislake.plans.ingest import BillIngest, VoteIngest
 from legislake.session import scratch_path
 from legislake.sources.docs import bill_documents, read_table, vote_documents
+from legislake.streaming.ingest import StreamingIngest, run_available
 
 
 def bill_ingest_of(spark: SparkSession, source_dir: str) -> BillIngest:
@@ -669,3 +670,39 @@ def thumbnail_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def thumbnail_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.thumbnail_plan(read_table(spark, source_dir, "image_catalog"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_table(spark: SparkSession, source_dir: str, table: str, kind: str) -> StreamingIngest:
+    """Consume a fetched-file table as a stream into fresh state; returns the ingest holding the state."""
+    ingest = StreamingIngest(scratch_path(spark, f"stream-{kind}"), kind=kind)
+    location = f"{source_dir.rstrip('/')}/{table}.parquet*"
+    run_available(spark, location, ingest, scratch_path(spark, f"stream-{kind}-checkpoint"))
+    return ingest
+
+
+def streaming_bill_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bills table after consuming `bill_docs` as an append-only stream."""
+    ingest = _stream_table(spark, source_dir, "bill_docs", "bills")
+    return ingest.table(spark, "bills").select(
+        "billtype",
+        "billnumber",
+        "congress",
+        "billid",
+        "introducedat",
+        "bill_status",
+        "statusat",
+        "shorttitle",
+        "officialtitle",
+        "latest_action_date",
+    )
+
+
+def streaming_vote_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The votes table after consuming `vote_docs` as an append-only stream."""
+    ingest = _stream_table(spark, source_dir, "vote_docs", "votes")
+    return ingest.table(spark, "votes").select(
+        "voteid", "congress", "votenumber", "votedate", "question", "result", "chamber", "votetype"
+    )
