@@ -120,7 +120,7 @@ def parse_bill_xml(docs: DataFrame) -> DataFrame:
     Adds `bill` (the parsed `<bill>` element) and `error` (NULL when the
     document is well-formed UTF-8 XML, else a message; `bill` is then NULL).
     """
-    parsed = _decode(docs).withColumn("x", F.from_xml("text", S.XML_BILL_STATUS, S.PARSE_OPTIONS))
+    parsed = _decode(docs).withColumn("x", F.from_xml("text", S.XML_BILL_STATUS, S.XML_OPTIONS))
     error = (
         F.when(~F.col("utf8_ok"), F.lit("not UTF-8"))
         .when(F.col("x").isNull() | F.col(f"x.{S.CORRUPT}").isNotNull(), F.lit("malformed XML"))

@@ -347,3 +347,191 @@ def recent_close_votes(
         .limit(limit)
         .select("voteid", "congress", "chamber", "question", "result", "yea_count", "nay_count", "margin")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same queries stated in SQL over the normalized tables (`bills`,
+# `bill_actions`, `bill_cosponsors`, `committees`, `bill_committees`,
+# `bill_subjects`, `votes`, `vote_members`), with every null order explicit.
+# Tests run them in DuckDB over the tables the ingest builds. The two dated
+# queries take the reference date as the parameter `$as_of`.
+
+RECENT_BILLS_SQL = """
+SELECT congress, billtype, billnumber, shorttitle, officialtitle, statusat, update_date,
+       origin_chamber, policy_area, sponsor_name, sponsor_party, sponsor_state
+FROM bills
+ORDER BY statusat DESC NULLS LAST, update_date DESC NULLS LAST, congress, billtype, billnumber
+LIMIT 25
+"""
+
+LARGEST_COALITIONS_SQL = """
+SELECT b.congress, b.billtype, b.billnumber, coalesce(b.shorttitle, b.officialtitle) AS title,
+       c.cosponsor_count
+FROM bills b
+JOIN (SELECT billtype, billnumber, congress, count(*) AS cosponsor_count
+      FROM bill_cosponsors GROUP BY ALL) c USING (billtype, billnumber, congress)
+ORDER BY cosponsor_count DESC, congress DESC, billtype, billnumber
+LIMIT 25
+"""
+
+TOP_SUBJECTS_SQL = """
+SELECT subject, count(*) AS bill_count, count(DISTINCT congress) AS congresses_covered
+FROM bill_subjects GROUP BY subject
+ORDER BY bill_count DESC, congresses_covered DESC, subject
+LIMIT 30
+"""
+
+ACTIVE_COMMITTEES_SQL = """
+SELECT c.committee_code, c.committee_name, c.chamber, count(*) AS bill_count,
+       count(DISTINCT bc.congress) AS congresses_covered
+FROM bill_committees bc JOIN committees c USING (committee_code)
+GROUP BY c.committee_code, c.committee_name, c.chamber
+ORDER BY bill_count DESC, congresses_covered DESC, committee_code
+LIMIT 30
+"""
+
+DEEPEST_HISTORIES_SQL = """
+SELECT b.congress, b.billtype, b.billnumber, coalesce(b.shorttitle, b.officialtitle) AS title,
+       a.action_count, a.first_action_at, a.latest_action_at
+FROM bills b
+JOIN (SELECT billtype, billnumber, congress, count(*) AS action_count,
+             min(acted_at) AS first_action_at, max(acted_at) AS latest_action_at
+      FROM bill_actions GROUP BY ALL) a USING (billtype, billnumber, congress)
+ORDER BY action_count DESC, latest_action_at DESC NULLS LAST, congress, billtype, billnumber
+LIMIT 25
+"""
+
+MISSING_METADATA_SQL = """
+SELECT congress, billtype, billnumber, shorttitle, officialtitle, sponsor_name, policy_area,
+       summary_date, update_date
+FROM bills
+WHERE shorttitle IS NULL OR officialtitle IS NULL OR sponsor_name IS NULL
+   OR summary_text IS NULL OR policy_area IS NULL
+ORDER BY congress DESC, billtype, billnumber
+LIMIT 50
+"""
+
+BROAD_AND_BUSY_SQL = """
+SELECT * FROM (
+  SELECT b.congress, b.billtype, b.billnumber, coalesce(b.shorttitle, b.officialtitle) AS title,
+         coalesce(c.n, 0) AS cosponsor_count, coalesce(a.n, 0) AS action_count
+  FROM bills b
+  LEFT JOIN (SELECT billtype, billnumber, congress, count(DISTINCT bioguide_id) AS n
+             FROM bill_cosponsors GROUP BY ALL) c USING (billtype, billnumber, congress)
+  LEFT JOIN (SELECT billtype, billnumber, congress, count(DISTINCT acted_at) AS n
+             FROM bill_actions GROUP BY ALL) a USING (billtype, billnumber, congress)
+) WHERE cosponsor_count >= 25 AND action_count >= 10
+ORDER BY cosponsor_count DESC, action_count DESC, congress DESC, billtype, billnumber
+LIMIT 25
+"""
+
+PROLIFIC_SPONSORS_SQL = """
+SELECT sponsor_name, sponsor_party, sponsor_state, count(*) AS bill_count,
+       count(DISTINCT congress) AS congresses_active, max(congress) AS latest_congress
+FROM bills WHERE sponsor_name IS NOT NULL
+GROUP BY sponsor_name, sponsor_party, sponsor_state
+ORDER BY bill_count DESC, sponsor_name, sponsor_party NULLS LAST, sponsor_state NULLS LAST
+LIMIT 30
+"""
+
+BIPARTISAN_BILLS_SQL = """
+SELECT b.congress, b.billtype, b.billnumber, coalesce(b.shorttitle, b.officialtitle) AS title,
+       b.sponsor_name, b.sponsor_party, c.total_cosponsors, c.dem_cosponsors, c.rep_cosponsors
+FROM bills b
+JOIN (SELECT billtype, billnumber, congress, count(*) AS total_cosponsors,
+             count(*) FILTER (WHERE party = 'D') AS dem_cosponsors,
+             count(*) FILTER (WHERE party = 'R') AS rep_cosponsors
+      FROM bill_cosponsors GROUP BY ALL) c USING (billtype, billnumber, congress)
+WHERE dem_cosponsors >= 5 AND rep_cosponsors >= 5
+ORDER BY dem_cosponsors + rep_cosponsors DESC, congress DESC, billtype, billnumber
+LIMIT 25
+"""
+
+POLICY_AREA_TRENDS_SQL = """
+SELECT policy_area, congress, count(*) AS bill_count
+FROM bills WHERE policy_area IS NOT NULL
+GROUP BY policy_area, congress
+ORDER BY congress DESC, bill_count DESC, policy_area
+LIMIT 100
+"""
+
+VOTE_TALLY_SQL = """
+SELECT voteid, count(*) FILTER (WHERE position = 'yea') AS yea_count,
+       count(*) FILTER (WHERE position = 'nay') AS nay_count,
+       abs(count(*) FILTER (WHERE position = 'yea') - count(*) FILTER (WHERE position = 'nay')) AS margin
+FROM vote_members GROUP BY voteid
+"""
+
+WIDEST_MARGINS_SQL = f"""
+SELECT v.voteid, v.congress, v.chamber, v.votetype, v.question, v.result, t.yea_count, t.nay_count, t.margin
+FROM votes v JOIN ({VOTE_TALLY_SQL}) t USING (voteid)
+ORDER BY margin DESC, congress DESC NULLS FIRST, voteid DESC
+LIMIT 25
+"""
+
+CLOSEST_VOTES_SQL = f"""
+SELECT v.voteid, v.congress, v.chamber, v.question, v.result, t.yea_count, t.nay_count, t.margin
+FROM votes v JOIN ({VOTE_TALLY_SQL}) t USING (voteid)
+WHERE t.yea_count + t.nay_count > 0
+ORDER BY margin, congress DESC NULLS FIRST, voteid DESC
+LIMIT 25
+"""
+
+MOST_ABSENT_SQL = """
+SELECT bioguide_id, max(display_name) AS display_name, max(party) AS party, max(state) AS state,
+       count(*) AS not_voting_count
+FROM vote_members WHERE position = 'notvoting'
+GROUP BY bioguide_id
+ORDER BY not_voting_count DESC, display_name NULLS LAST, bioguide_id
+LIMIT 30
+"""
+
+BILLS_WITH_VOTES_SQL = """
+SELECT b.congress, b.billtype, b.billnumber, coalesce(b.shorttitle, b.officialtitle) AS title,
+       v.voteid, v.chamber, v.question, v.result, v.votedate
+FROM votes v
+JOIN bills b ON v.bill_type = b.billtype AND v.bill_number = b.billnumber AND v.congress = b.congress
+ORDER BY votedate DESC NULLS FIRST, congress DESC, voteid
+LIMIT 30
+"""
+
+PARTY_CROSSOVERS_SQL = """
+WITH eligible AS (
+  SELECT * FROM vote_members WHERE party IN ('D', 'R') AND position IN ('yea', 'nay')
+), majority AS (
+  SELECT voteid, party,
+         CASE WHEN count(*) FILTER (WHERE position = 'yea') > count(*) FILTER (WHERE position = 'nay')
+              THEN 'yea' ELSE 'nay' END AS side
+  FROM eligible GROUP BY voteid, party
+), per_member AS (
+  SELECT e.bioguide_id, max(e.display_name) AS display_name, max(e.party) AS party, max(e.state) AS state,
+         count(*) AS total_votes, count(*) FILTER (WHERE e.position <> m.side) AS crossover_votes
+  FROM eligible e JOIN majority m USING (voteid, party)
+  GROUP BY e.bioguide_id
+)
+SELECT bioguide_id, display_name, party, state, total_votes, crossover_votes,
+       ((2000 * crossover_votes + total_votes) // (2 * total_votes)) / 10.0 AS crossover_pct
+FROM per_member WHERE total_votes >= 50
+ORDER BY crossover_pct DESC, crossover_votes DESC, bioguide_id
+LIMIT 30
+"""
+
+RECENT_COMMITTEES_SQL = """
+SELECT c.committee_code, c.committee_name, c.chamber, count(*) AS bill_count
+FROM bill_committees bc
+JOIN committees c USING (committee_code)
+WHERE (bc.billtype, bc.billnumber, bc.congress) IN (
+  SELECT (billtype, billnumber, congress) FROM bills
+  WHERE latest_action_date >= CAST($as_of AS DATE) - INTERVAL 2 MONTH)
+GROUP BY c.committee_code, c.committee_name, c.chamber
+ORDER BY bill_count DESC, committee_code
+LIMIT 20
+"""
+
+RECENT_CLOSE_VOTES_SQL = f"""
+SELECT v.voteid, v.congress, v.chamber, v.question, v.result, t.yea_count, t.nay_count, t.margin
+FROM votes v JOIN ({VOTE_TALLY_SQL}) t USING (voteid)
+WHERE v.votedate >= CAST($as_of AS DATE) - INTERVAL 2 MONTH AND t.yea_count + t.nay_count > 0
+ORDER BY margin, votedate DESC, voteid
+LIMIT 20
+"""

@@ -9,14 +9,22 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "legislake", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "legislake",
+    driver_memory: str = "8g",
+    checkpoint: str | None = None,
 ) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, no UI.
 
-    `driver_memory` only matters in local mode, where the driver runs the tasks.
+    `driver_memory` only matters in local mode, where the driver runs the
+    tasks. `checkpoint` names the shared checkpoint folder, when given.
     """
+    builder = SparkSession.builder
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -34,16 +42,21 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    On a cluster this is `spark.checkpoint.dir`, a shared file system path.
-    Only when the session names none (local runs and tests) a fresh local
-    folder is made and registered.
+    On a cluster this is `spark.checkpoint.dir`, a shared file system path
+    named when the application starts. Only when the session names none
+    (local runs and tests) a fresh local folder is made and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
     folder = tempfile.mkdtemp(prefix="legislake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 

@@ -84,8 +84,6 @@ JSON_BILL = T.StructType(
     ]
 )
 
-# Only the status field of a bill JSON is read when it is the sidecar of an XML.
-JSON_SIDECAR = T.StructType(_strings("status") + [T.StructField(CORRUPT, T.StringType())])
 
 JSON_VOTE = T.StructType(
     [
@@ -110,3 +108,5 @@ JSON_VOTE = T.StructType(
 )
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# XML text is kept as written: surrounding spaces distinguish values such as subject names.
+XML_OPTIONS = {**PARSE_OPTIONS, "ignoreSurroundingSpaces": "false"}
