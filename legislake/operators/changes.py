@@ -164,3 +164,35 @@ def load_manifest(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return empty_manifest(spark)
         raise
+
+
+# Reference SQL (DuckDB) over the fetched-file tables and the stored manifest.
+MANIFEST_STORE_SQL = """
+SELECT path, sha256, manifest FROM file_manifest WHERE version = 1 AND algorithm = 'sha256'
+"""
+
+CORPUS_MANIFEST_SQL = """
+SELECT path, lower(sha256(content)) AS sha256, 1 AS version, 'sha256' AS algorithm, 'bills' AS manifest
+FROM (SELECT path, arg_max(content, seq) AS content FROM bill_docs GROUP BY path)
+UNION ALL
+SELECT path, lower(sha256(content)), 1, 'sha256', 'votes'
+FROM (SELECT path, arg_max(content, seq) AS content FROM vote_docs GROUP BY path)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH prev AS ({MANIFEST_STORE_SQL}), cur AS ({CORPUS_MANIFEST_SQL})
+SELECT coalesce(p.path, c.path) AS path,
+       CASE WHEN p.path IS NULL THEN 'added' WHEN c.path IS NULL THEN 'removed'
+            WHEN p.sha256 <> c.sha256 THEN 'changed' ELSE 'unchanged' END AS change,
+       p.sha256 AS previous_sha256, c.sha256 AS current_sha256
+FROM prev p FULL OUTER JOIN cur c ON p.path = c.path
+"""
+
+DIFF_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE change = 'added') AS added,
+       count(*) FILTER (WHERE change = 'changed') AS changed,
+       count(*) FILTER (WHERE change = 'removed') AS removed,
+       count(*) FILTER (WHERE change = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE change <> 'unchanged') > 0 AS has_changes
+FROM ({SNAPSHOT_DIFF_SQL})
+"""

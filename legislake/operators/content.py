@@ -235,3 +235,48 @@ def thumbnail_problems(catalog: DataFrame, max_width: int = 400) -> DataFrame:
         .select("image_id", "path", F.lit("size").alias("problem"))
     )
     return bad_format.unionByName(bad_size)
+
+
+# Reference SQL (DuckDB) over the image catalog.
+THUMBNAIL_SIZES_SQL = """
+SELECT image_id,
+       CASE WHEN width <= 400 THEN width ELSE 400 END AS thumb_width,
+       CASE WHEN width <= 400 THEN height
+            ELSE greatest(1, CAST(round(height * (CAST(400 AS DOUBLE) / width)) AS INTEGER)) END AS thumb_height
+FROM image_catalog WHERE width > 0 AND height > 0
+"""
+
+THUMBNAIL_WORKLIST_SQL = r"""
+WITH parts AS (
+  SELECT *, regexp_extract(path, '([^/]*)$', 1) AS name, regexp_replace(batch_dir, '/+$', '') AS base
+  FROM image_catalog
+), named AS (
+  SELECT *, regexp_extract(name, '^.+\.([^.]*)$', 1) AS ext,
+         CASE WHEN regexp_matches(name, '^.+\.[^.]*$') THEN regexp_extract(name, '^(.+)\.[^.]*$', 1) ELSE name END AS stem,
+         CASE WHEN starts_with(path, base || '/') THEN substr(path, length(base) + 2) END AS rest,
+         lower(regexp_extract(regexp_extract(coalesce(output, ''), '([^/]*)$', 1), '^.+\.([^.]*)$', 1)) AS out_ext
+  FROM parts
+), kept AS (
+  SELECT *,
+         CASE WHEN format IS NOT NULL THEN
+                CASE lower(format) WHEN 'jpg' THEN 'JPEG' WHEN 'jpeg' THEN 'JPEG' WHEN 'png' THEN 'PNG' WHEN 'webp' THEN 'WebP' END
+              ELSE coalesce(
+                CASE out_ext WHEN 'jpg' THEN 'JPEG' WHEN 'jpeg' THEN 'JPEG' WHEN 'png' THEN 'PNG' WHEN 'webp' THEN 'WebP' END,
+                CASE lower(ext) WHEN 'jpg' THEN 'JPEG' WHEN 'jpeg' THEN 'JPEG' WHEN 'png' THEN 'PNG' WHEN 'webp' THEN 'WebP' END)
+         END AS fmt
+  FROM named
+  WHERE rest IS NOT NULL AND rest <> '' AND strpos(rest, '/') = 0
+    AND lower(ext) IN ('jpg', 'jpeg', 'png', 'webp') AND NOT suffix(stem, '_thumb')
+)
+SELECT image_id, path, fmt AS format_name,
+       CASE WHEN fmt IS NOT NULL THEN coalesce(output, base || '/' || stem || '_thumb.' ||
+            CASE fmt WHEN 'JPEG' THEN 'jpg' WHEN 'PNG' THEN 'png' ELSE 'webp' END) END AS output_path,
+       CASE WHEN fmt IS NOT NULL THEN 'ok' ELSE 'error' END AS status
+FROM kept
+"""
+
+THUMBNAIL_PLAN_SQL = f"""
+SELECT w.image_id, w.path, w.output_path, w.format_name, s.thumb_width, s.thumb_height
+FROM ({THUMBNAIL_WORKLIST_SQL}) w JOIN ({THUMBNAIL_SIZES_SQL}) s USING (image_id)
+WHERE w.status = 'ok'
+"""

@@ -127,3 +127,34 @@ def scan_vote_files(docs: DataFrame) -> DataFrame:
 def manifest_kind(path: Column) -> Column:
     """`bills` or `votes`, from the folder kind in a fetched path."""
     return F.when(path.rlike(r"^congress/data/[^/]+/votes/"), F.lit("votes")).otherwise(F.lit("bills"))
+
+
+# Reference SQL (DuckDB) over the fetched-file tables, stating what the scans return.
+_BILL_FILE_SQL = r"^(congress/data/(\d+)/bills/(hr|s|hres|sres|hjres|sjres|hconres|sconres)/([^/]+))/(fdsys_billstatus\.xml|data\.json)$"
+_VOTE_FILE_SQL = r"^(congress/data/(\d+)/votes/([^/]+)/([^/]+))/data\.json$"
+
+SCAN_BILL_FILES_SQL = f"""
+WITH cur AS (SELECT path, max(seq) AS seq FROM bill_docs GROUP BY path),
+tagged AS (
+  SELECT regexp_extract(path, '{_BILL_FILE_SQL}', 1) AS folder,
+         TRY_CAST(regexp_extract(path, '{_BILL_FILE_SQL}', 2) AS INTEGER) AS congress,
+         regexp_extract(path, '{_BILL_FILE_SQL}', 3) AS billtype,
+         path, seq,
+         CASE WHEN regexp_extract(path, '{_BILL_FILE_SQL}', 5) = 'fdsys_billstatus.xml' THEN 'xml' ELSE 'json' END AS format
+  FROM cur WHERE regexp_matches(path, '{_BILL_FILE_SQL}')
+)
+SELECT DISTINCT ON (folder) folder, congress, billtype, path, seq, format
+FROM tagged WHERE congress >= 93
+ORDER BY folder, format = 'xml' DESC
+"""
+
+SCAN_VOTE_FILES_SQL = f"""
+SELECT regexp_extract(path, '{_VOTE_FILE_SQL}', 1) AS folder,
+       TRY_CAST(regexp_extract(path, '{_VOTE_FILE_SQL}', 2) AS INTEGER) AS congress,
+       regexp_extract(path, '{_VOTE_FILE_SQL}', 3) AS year,
+       path, max(seq) AS seq
+FROM vote_docs
+WHERE regexp_matches(path, '{_VOTE_FILE_SQL}')
+  AND TRY_CAST(regexp_extract(path, '{_VOTE_FILE_SQL}', 2) AS INTEGER) >= 101
+GROUP BY path
+"""
