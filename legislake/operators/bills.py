@@ -77,7 +77,7 @@ COSPONSOR_COLUMNS = [
 
 
 def _nz(c: Column) -> Column:
-    """NULL as ''; the reference's documents default absent text to empty."""
+    """NULL as ''; an absent text field of a document counts as empty."""
     return F.coalesce(c, F.lit(""))
 
 

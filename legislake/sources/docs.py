@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bill types the ingest covers, in the reference order of the source tree.
+# Bill types the ingest covers, in the order of the source tree.
 BILL_TYPES = ["hr", "s", "hres", "sres", "hjres", "sjres", "hconres", "sconres"]
 FIRST_BILL_CONGRESS = 93
 FIRST_VOTE_CONGRESS = 101
