@@ -109,26 +109,21 @@ def official_title(titles: Column, short_title: Column) -> Column:
     return empty_to_null(F.coalesce(empty_to_null(first["title"]), short_title))
 
 
-def _decode(frame: DataFrame) -> DataFrame:
-    text, valid = decode_utf8("content")
-    return frame.withColumn("text", text).withColumn("utf8_ok", valid)
-
-
 def parse_bill_xml(docs: DataFrame) -> DataFrame:
     """Parse XML documents with one superset schema for both layouts.
 
     Adds `bill` (the parsed `<bill>` element) and `error` (NULL when the
     document is well-formed UTF-8 XML, else a message; `bill` is then NULL).
     """
-    parsed = _decode(docs).withColumn("x", F.from_xml("text", S.XML_BILL_STATUS, S.XML_OPTIONS))
+    text, valid = decode_utf8("content")
+    parsed = docs.withColumns({"_x": F.from_xml(text, S.XML_BILL_STATUS, S.XML_OPTIONS), "_utf8": valid})
     error = (
-        F.when(~F.col("utf8_ok"), F.lit("not UTF-8"))
-        .when(F.col("x").isNull() | F.col(f"x.{S.CORRUPT}").isNotNull(), F.lit("malformed XML"))
+        F.when(~F.col("_utf8"), F.lit("not UTF-8"))
+        .when(F.col("_x").isNull() | F.col(f"_x.{S.CORRUPT}").isNotNull(), F.lit("malformed XML"))
     )
-    return (
-        parsed.withColumn("error", error)
-        .withColumn("bill", F.when(F.col("error").isNull(), F.col("x.bill")))
-        .drop("x", "text", "utf8_ok")
+    cols = [c for c in docs.columns]
+    return parsed.select(
+        *cols, error.alias("error"), F.when(error.isNull(), F.col("_x.bill")).alias("bill")
     )
 
 
@@ -139,9 +134,10 @@ def parse_bill_json(docs: DataFrame, field: str = "content") -> DataFrame:
     shape; a leading byte-order mark is allowed).
     """
     text, valid = decode_utf8(field)
-    j = F.from_json(text, S.JSON_BILL, S.PARSE_OPTIONS)
-    error = F.when(~valid, F.lit("not UTF-8")).when(j.isNull() | j[S.CORRUPT].isNotNull(), F.lit("malformed JSON"))
-    return docs.withColumn("error", error).withColumn("doc", F.when(F.col("error").isNull(), j))
+    parsed = docs.withColumns({"_j": F.from_json(text, S.JSON_BILL, S.PARSE_OPTIONS), "_utf8": valid})
+    j = F.col("_j")
+    error = F.when(~F.col("_utf8"), F.lit("not UTF-8")).when(j.isNull() | j[S.CORRUPT].isNotNull(), F.lit("malformed JSON"))
+    return parsed.select(*docs.columns, error.alias("error"), F.when(error.isNull(), j).alias("doc"))
 
 
 def sidecar_status(sidecar: Column) -> Column:
@@ -178,16 +174,17 @@ def _xml_rows(parsed: DataFrame) -> DataFrame:
     la = b["latestAction"]
     # Intermediate values used several times are projected once, in stages.
     parsed = parsed.withColumn("_derived", latest_raw_action(b["actions"]["item"], "actionDate", "text"))
-    parsed = (
-        parsed.withColumn("_type_raw", F.when(_nz(b["type"]) != "", b["type"]).otherwise(_nz(b["billType"])))
-        .withColumn("_billnumber", parse_int(F.when(has_number, b["number"]).otherwise(_nz(b["billNumber"]))))
-        .withColumn("_congress", parse_int(_nz(b["congress"])))
-        .withColumn(
-            "_latest_raw",
-            F.when(_nz(la["actionDate"]) != "", la["actionDate"]).otherwise(_nz(F.col("_derived.raw_date"))),
-        )
-        .withColumn("_latest_text", F.when(_nz(la["text"]) != "", la["text"]).otherwise(_nz(F.col("_derived.text"))))
-        .withColumn("_introduced", parse_date(b["introducedDate"])[0])
+    parsed = parsed.withColumns(
+        {
+            "_type_raw": F.when(_nz(b["type"]) != "", b["type"]).otherwise(_nz(b["billType"])),
+            "_billnumber": parse_int(F.when(has_number, b["number"]).otherwise(_nz(b["billNumber"]))),
+            "_congress": parse_int(_nz(b["congress"])),
+            "_latest_raw": F.when(_nz(la["actionDate"]) != "", la["actionDate"]).otherwise(
+                _nz(F.col("_derived.raw_date"))
+            ),
+            "_latest_text": F.when(_nz(la["text"]) != "", la["text"]).otherwise(_nz(F.col("_derived.text"))),
+            "_introduced": parse_date(b["introducedDate"])[0],
+        }
     )
     parsed = parsed.withColumn("_latest_date", parse_date("_latest_raw")[0])
     type_raw = F.col("_type_raw")
@@ -238,6 +235,7 @@ def _xml_rows(parsed: DataFrame) -> DataFrame:
         "format",
         "fetched_at",
         "content",
+        *[c for c in ("sha256",) if c in parsed.columns],
         "error",
         F.when(F.col("error").isNull(), F.when(has_number, "current").otherwise("legacy")).alias("layout"),
         billtype.alias("billtype"),
@@ -282,15 +280,20 @@ def _json_rows(parsed: DataFrame) -> DataFrame:
     d = F.col("doc")
     actions = _arr(d["actions"])
     parsed = parsed.withColumn("_derived", latest_raw_action(actions, "acted_at", "text"))
-    parsed = (
-        parsed.withColumn("_billnumber", parse_int(_nz(d["number"])))
-        .withColumn("_congress", parse_int(_nz(d["congress"])))
-        .withColumn("_introduced", F.struct(*[c.alias(n) for c, n in zip(parse_date(d["introduced_at"]), ["d", "bad"])]))
-        .withColumn("_status_at", F.struct(*[c.alias(n) for c, n in zip(parse_date(d["status_at"]), ["d", "bad"])]))
-        .withColumn("_latest", F.struct(*[c.alias(n) for c, n in zip(parse_date(F.col("_derived.raw_date")), ["d", "bad"])]))
-        .withColumn(
-            "_action_bad", F.exists(actions, lambda a: (_nz(a["acted_at"]) == "") | parse_date(a["acted_at"])[1])
-        )
+
+    def date_struct(c: Column) -> Column:
+        value, bad = parse_date(c)
+        return F.struct(value.alias("d"), bad.alias("bad"))
+
+    parsed = parsed.withColumns(
+        {
+            "_billnumber": parse_int(_nz(d["number"])),
+            "_congress": parse_int(_nz(d["congress"])),
+            "_introduced": date_struct(d["introduced_at"]),
+            "_status_at": date_struct(d["status_at"]),
+            "_latest": date_struct(F.col("_derived.raw_date")),
+            "_action_bad": F.exists(actions, lambda a: (_nz(a["acted_at"]) == "") | parse_date(a["acted_at"])[1]),
+        }
     )
     billnumber = F.col("_billnumber")
     congress = F.col("_congress")
@@ -332,6 +335,7 @@ def _json_rows(parsed: DataFrame) -> DataFrame:
         "format",
         "fetched_at",
         "content",
+        *[c for c in ("sha256",) if c in parsed.columns],
         "error",
         F.lit(None).cast("string").alias("layout"),
         F.lower(_nz(d["bill_type"])).alias("billtype"),
@@ -386,9 +390,7 @@ def normalize_bill_documents(documents: DataFrame) -> DataFrame:
     A failed document keeps its path, seq and reason; its bill columns are
     meaningless and never stored.
     """
-    xml = parse_bill_xml(documents.where(F.col("format") == "xml")).withColumn(
-        "raw_status", sidecar_status(F.col("sidecar"))
-    )
+    xml = parse_bill_xml(documents.where(F.col("format") == "xml").withColumn("raw_status", sidecar_status(F.col("sidecar"))))
     js = parse_bill_json(documents.where(F.col("format") == "json"))
     rows = _xml_rows(xml).unionByName(_json_rows(js))
     return rows.withColumn("reason", rejection_reason())

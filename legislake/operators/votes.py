@@ -82,6 +82,7 @@ def normalize_votes(parsed: DataFrame) -> DataFrame:
         "seq",
         "fetched_at",
         "content",
+        *[c for c in ("sha256",) if c in parsed.columns],
         "error",
         v["vote_id"].alias("voteid"),
         empty_to_null(bill_type).alias("bill_type"),

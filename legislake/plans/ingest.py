@@ -40,13 +40,16 @@ class BillIngest:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return B.normalize_bill_documents(self.documents).withColumn("sha256", content_hash("content"))
+        return B.normalize_bill_documents(self.documents.withColumn("sha256", content_hash("content")))
 
     def persist(self) -> "BillIngest":
+        """Keep the parsed documents and the winning document per key; every table reads them."""
         self.normalized.persist(StorageLevel.MEMORY_AND_DISK)
+        self.winners.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
+        self.winners.unpersist()
         self.normalized.unpersist()
 
     @cached_property
@@ -117,13 +120,16 @@ class VoteIngest:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return V.normalize_votes(V.parse_vote_json(self.documents)).withColumn("sha256", content_hash("content"))
+        return V.normalize_votes(V.parse_vote_json(self.documents.withColumn("sha256", content_hash("content"))))
 
     def persist(self) -> "VoteIngest":
+        """Keep the parsed files and the winning file per vote; both tables read them."""
         self.normalized.persist(StorageLevel.MEMORY_AND_DISK)
+        self.winners.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
+        self.winners.unpersist()
         self.normalized.unpersist()
 
     @cached_property

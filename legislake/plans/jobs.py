@@ -29,14 +29,40 @@ from legislake.sources.docs import bill_documents, read_table, vote_documents
 from legislake.streaming.ingest import StreamingIngest, run_available
 
 
+# Ingest plans built in this process, per session and source folder. Building
+# the parse plan (analysis of a few hundred expressions) costs about as much as
+# running it on small inputs, so jobs of one session share the built plan.
+_PLANS: dict[tuple[str, str, str], BillIngest | VoteIngest] = {}
+
+
+def _plan_key(spark: SparkSession, kind: str, source_dir: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId + ":" + str(id(spark)), kind, source_dir)
+
+
+def forget_plans() -> None:
+    """Drop the shared ingest plans and search indexes, for example after the source tables were rewritten."""
+    for plan in _PLANS.values():
+        plan.unpersist()
+    for index in _POSTINGS.values():
+        index.unpersist()
+    _PLANS.clear()
+    _POSTINGS.clear()
+
+
 def bill_ingest_of(spark: SparkSession, source_dir: str) -> BillIngest:
     """The bill ingest plan over `bill_docs`, its parsed documents persisted for reuse."""
-    return BillIngest(read_table(spark, source_dir, "bill_docs")).persist()
+    key = _plan_key(spark, "bills", source_dir)
+    if key not in _PLANS:
+        _PLANS[key] = BillIngest(read_table(spark, source_dir, "bill_docs"))
+    return _PLANS[key].persist()
 
 
 def vote_ingest_of(spark: SparkSession, source_dir: str) -> VoteIngest:
     """The vote ingest plan over `vote_docs`, its parsed files persisted for reuse."""
-    return VoteIngest(read_table(spark, source_dir, "vote_docs")).persist()
+    key = _plan_key(spark, "votes", source_dir)
+    if key not in _PLANS:
+        _PLANS[key] = VoteIngest(read_table(spark, source_dir, "vote_docs"))
+    return _PLANS[key].persist()
 
 
 # ---------------------------------------------------------------- scans and parsing
@@ -582,14 +608,28 @@ BILL_SEARCH_QUERY = '"public law" or tariff programs -veto'
 VOTE_SEARCH_QUERY = 'motion or "suspend the rules" -quorum'
 
 
+_POSTINGS: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def _postings_of(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    """The search index of bills or votes, built once per session and folder and kept persisted."""
+    key = _plan_key(spark, kind, source_dir)
+    if key not in _POSTINGS:
+        if kind == "bills":
+            _POSTINGS[key] = S.bill_postings(bill_ingest_of(spark, source_dir).bills)
+        else:
+            _POSTINGS[key] = S.vote_postings(vote_ingest_of(spark, source_dir).votes)
+    return _POSTINGS[key].persist()
+
+
 def bill_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted positional search terms of every ingested bill."""
-    return S.bill_postings(bill_ingest_of(spark, source_dir).bills)
+    return _postings_of(spark, source_dir, "bills")
 
 
 def vote_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted positional search terms of every ingested vote."""
-    return S.vote_postings(vote_ingest_of(spark, source_dir).votes)
+    return _postings_of(spark, source_dir, "votes")
 
 
 def _key_text(key: list[str]) -> F.Column:
@@ -600,8 +640,8 @@ def text_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bills and votes matching the general search queries, with the clause each matched."""
     bills = bill_ingest_of(spark, source_dir).bills
     votes = vote_ingest_of(spark, source_dir).votes
-    bm = S.text_match(S.bill_postings(bills), S.query_terms(spark, BILL_SEARCH_QUERY), S.BILL_KEY)
-    vm = S.text_match(S.vote_postings(votes), S.query_terms(spark, VOTE_SEARCH_QUERY), ["voteid"])
+    bm = S.text_match(bill_postings(spark, source_dir), S.query_terms(spark, BILL_SEARCH_QUERY), S.BILL_KEY)
+    vm = S.text_match(vote_postings(spark, source_dir), S.query_terms(spark, VOTE_SEARCH_QUERY), ["voteid"])
     return bm.select(F.lit("bill").alias("kind"), _key_text(["congress", "billtype", "billnumber"]).alias("doc_key"), "clause").unionByName(
         vm.select(F.lit("vote").alias("kind"), F.col("voteid").alias("doc_key"), "clause")
     )
@@ -610,11 +650,10 @@ def text_match(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cover-density rank of every bill and vote matching the general search queries."""
     out = []
-    for kind, rows, post, query, key in [
-        ("bill", bill_ingest_of(spark, source_dir).bills, S.bill_postings, BILL_SEARCH_QUERY, S.BILL_KEY),
-        ("vote", vote_ingest_of(spark, source_dir).votes, S.vote_postings, VOTE_SEARCH_QUERY, ["voteid"]),
+    for kind, p, query, key in [
+        ("bill", bill_postings(spark, source_dir), BILL_SEARCH_QUERY, S.BILL_KEY),
+        ("vote", vote_postings(spark, source_dir), VOTE_SEARCH_QUERY, ["voteid"]),
     ]:
-        p = post(rows)
         terms = S.query_terms(spark, query)
         ranked = S.text_rank(p, terms, S.text_match(p, terms, key), key, S.rank_width(query))
         shown = ["congress", "billtype", "billnumber"] if kind == "bill" else key
@@ -625,25 +664,25 @@ def text_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def search_bills(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranked bill search for the general bill query, at most 50 rows."""
     bills = bill_ingest_of(spark, source_dir).bills
-    return S.search_bills(bills, S.bill_postings(bills), BILL_SEARCH_QUERY)
+    return S.search_bills(bills, bill_postings(spark, source_dir), BILL_SEARCH_QUERY)
 
 
 def search_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranked vote search for the general vote query, at most 50 rows."""
     votes = vote_ingest_of(spark, source_dir).votes
-    return S.search_votes(votes, S.vote_postings(votes), VOTE_SEARCH_QUERY)
+    return S.search_votes(votes, vote_postings(spark, source_dir), VOTE_SEARCH_QUERY)
 
 
 def search_bills_example(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four-word example bill search, no filters, 20 rows."""
     bills = bill_ingest_of(spark, source_dir).bills
-    return S.search_bills(bills, S.bill_postings(bills), BILL_EXAMPLE_QUERY, None, None, 20)
+    return S.search_bills(bills, bill_postings(spark, source_dir), BILL_EXAMPLE_QUERY, None, None, 20)
 
 
 def search_votes_example(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two-word example vote search, no filters, 20 rows."""
     votes = vote_ingest_of(spark, source_dir).votes
-    return S.search_votes(votes, S.vote_postings(votes), VOTE_EXAMPLE_QUERY, None, None, 20)
+    return S.search_votes(votes, vote_postings(spark, source_dir), VOTE_EXAMPLE_QUERY, None, None, 20)
 
 
 # ---------------------------------------------------------------- corpus and image catalog
