@@ -460,11 +460,13 @@ def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The bills table after monthly incremental runs over the fetched bill files."""
-    state = P.incremental_bill_ingest(
-        spark, read_table(spark, source_dir, "bill_docs"), read_table(spark, source_dir, "file_manifest")
-    )
-    return state.tables["bills"].select(
+    """The bills table after monthly incremental runs over the fetched bill files.
+
+    Computed by replaying the monthly runs in one plan (`pipeline.monthly_history`),
+    which gives the same tables as running the months one after another.
+    """
+    history = P.monthly_history(read_table(spark, source_dir, "bill_docs"), read_table(spark, source_dir, "file_manifest"))
+    return history.tables()["bills"].select(
         "billtype",
         "billnumber",
         "congress",

@@ -100,3 +100,40 @@ def test_incremental_runs_skip_unchanged_and_keep_first_billid(spark):
     again, _ = P.bill_run(state, d)
     total = again.stats[-1].where("kind is not null and congress is null").first()
     assert (total.changed, total.processed, total.has_writes) == (0, 0, False)
+
+
+def test_one_pass_history_equals_monthly_runs(spark):
+    import datetime as dt
+
+    from legislake.plans import pipeline as P
+
+    def at(month: int, day: int = 3):
+        return dt.datetime(2025, month, day, tzinfo=dt.timezone.utc)
+
+    a, b = bill_xml(number="5", title="A"), bill_xml(number="5", title="B")
+    rows = [
+        # A, B, A for one path across months.
+        (1, bill_path(118, "hr", 5), a, at(1)),
+        (2, bill_path(118, "hr", 5), b, at(2)),
+        (3, bill_path(118, "hr", 5), a, at(3)),
+        # JSON first, then an XML appears in the same folder; then only the sidecar changes.
+        (1, bill_path(117, "s", 2, "data.json"), bill_json(number="2", congress="117", bill_type="s"), at(1)),
+        (2, bill_path(117, "s", 2), bill_xml(number="2", btype="S", congress="117", title="Xml"), at(2)),
+        (3, bill_path(117, "s", 2, "data.json"), bill_json(number="2", congress="117", bill_type="s", status="ENACTED"), at(3)),
+        # Broken in January, fixed in March; a late row in February changes nothing.
+        (5, bill_path(101, "hr", 9, "data.json"), bill_json(number="9")[:30], at(1)),
+        (4, bill_path(101, "hr", 9, "data.json"), bill_json(number="9", short_title="Late"), at(2)),
+        (6, bill_path(101, "hr", 9, "data.json"), bill_json(number="9", short_title="Fixed"), at(3)),
+        # Already in the stored manifest with this exact content: never processed.
+        (1, bill_path(101, "hr", 10, "data.json"), bill_json(number="10"), at(1)),
+    ]
+    d = docs(spark, rows)
+    stored = spark.createDataFrame(
+        [(bill_path(101, "hr", 10, "data.json"), h(bill_json(number="10")), 1, "sha256", "bills")], MANIFEST
+    )
+    loop = P.incremental_bill_ingest(spark, d, stored).tables
+    once = P.monthly_history(d, stored).tables()
+    for name in loop:
+        assert sorted(map(tuple, loop[name].collect())) == sorted(map(tuple, once[name].select(*loop[name].columns).collect())), name
+    titles = {r.billnumber: r.shorttitle for r in once["bills"].collect()}
+    assert titles == {5: "A", 2: "Xml", 9: "Fixed"}
