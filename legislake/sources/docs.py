@@ -158,3 +158,28 @@ WHERE regexp_matches(path, '{_VOTE_FILE_SQL}')
   AND TRY_CAST(regexp_extract(path, '{_VOTE_FILE_SQL}', 2) AS INTEGER) >= 101
 GROUP BY path
 """
+
+
+def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """A fetched-file table from a folder tree on any Hadoop file system.
+
+    Every regular file under `root` becomes one row: `path` relative to
+    `root`, its bytes, `fetched_at` from the modification time and `seq` from
+    the same time in microseconds, so a rewritten file counts as a newer
+    version. Spark's file listing skips names starting with `.` or `_`.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    prefix = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _quote_regex(prefix.split("://", 1)[-1].lstrip("/")), "")
+    return files.select(
+        F.unix_micros(F.col("modificationTime")).alias("seq"),
+        rel.alias("path"),
+        F.col("content"),
+        F.col("modificationTime").alias("fetched_at"),
+    )
+
+
+def _quote_regex(text: str) -> str:
+    import re
+
+    return re.escape(text)
