@@ -97,6 +97,7 @@ def normalize_votes(parsed: DataFrame) -> DataFrame:
         empty_to_null(v["source_url"]).alias("source_url"),
         empty_to_null(v["type"]).alias("votetype"),
         entries.alias("ballots"),
+        F.map_keys(F.coalesce(v["votes"], F.create_map().cast("map<string,array<variant>>"))).alias("ballot_keys"),
         reason.alias("reason"),
     )
 

@@ -272,7 +272,7 @@ def ingest_vote_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def vote_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw ballot position key of the accepted roll calls and its stored label."""
     n = vote_ingest_of(spark, source_dir).normalized.where(F.col("reason").isNull())
-    keys = n.select(F.explode(F.array_distinct(F.transform("ballots", lambda b: b["raw_key"]))).alias("raw_key"))
+    keys = n.select(F.explode("ballot_keys").alias("raw_key"))
     return keys.distinct().select("raw_key", position_label(F.col("raw_key")).alias("position"))
 
 

@@ -137,3 +137,25 @@ def test_one_pass_history_equals_monthly_runs(spark):
         assert sorted(map(tuple, loop[name].collect())) == sorted(map(tuple, once[name].select(*loop[name].columns).collect())), name
     titles = {r.billnumber: r.shorttitle for r in once["bills"].collect()}
     assert titles == {5: "A", 2: "Xml", 9: "Fixed"}
+
+
+def test_sync_matches_run_stats_and_rerun_skips_everything(spark, data_root):
+    import os
+
+    from legislake.plans import jobs
+    from legislake.plans import pipeline as P
+    from legislake.sources.docs import read_table
+
+    folder = os.path.join(data_root, "odd")
+    bill_docs, vote_docs = read_table(spark, folder, "bill_docs"), read_table(spark, folder, "vote_docs")
+    stored = read_table(spark, folder, "file_manifest")
+    calls = []
+    stats, bills, votes = P.congress_sync(spark, bill_docs, vote_docs, stored, on_writes=lambda: calls.append(1))
+    assert sorted(map(tuple, stats.collect()), key=str) == sorted(map(tuple, jobs.run_stats(spark, folder).collect()), key=str)
+    assert calls == [1]
+    again, _, _ = P.congress_sync(spark, bill_docs, vote_docs, stored, bill_state=bills, vote_state=votes, on_writes=lambda: calls.append(2))
+    total = again.where("kind is null").first()
+    assert total.changed == total.failed and total.processed == 0 and total.has_writes is False
+    assert calls == [1]
+    only_votes, none_bills, _ = P.congress_sync(spark, bill_docs, vote_docs, stored, bills=False)
+    assert none_bills is None and {r.kind for r in only_votes.collect()} <= {"votes", None}
