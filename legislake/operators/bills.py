@@ -234,7 +234,6 @@ def _xml_rows(parsed: DataFrame) -> DataFrame:
         "seq",
         "format",
         "fetched_at",
-        "content",
         *[c for c in ("sha256",) if c in parsed.columns],
         "error",
         F.when(F.col("error").isNull(), F.when(has_number, "current").otherwise("legacy")).alias("layout"),
@@ -334,7 +333,6 @@ def _json_rows(parsed: DataFrame) -> DataFrame:
         "seq",
         "format",
         "fetched_at",
-        "content",
         *[c for c in ("sha256",) if c in parsed.columns],
         "error",
         F.lit(None).cast("string").alias("layout"),
@@ -387,8 +385,9 @@ def normalize_bill_documents(documents: DataFrame) -> DataFrame:
 
     `documents` has the columns of `sources.docs.bill_documents`. XML and JSON
     documents are parsed by separate branches of one plan and unioned by name.
-    A failed document keeps its path, seq and reason; its bill columns are
-    meaningless and never stored.
+    The file bytes are not carried past parsing (hash them before, if needed),
+    so persisting the result keeps only parsed fields. A failed document keeps
+    its path, seq and reason; its bill columns are meaningless and never stored.
     """
     xml = parse_bill_xml(documents.where(F.col("format") == "xml").withColumn("raw_status", sidecar_status(F.col("sidecar"))))
     js = parse_bill_json(documents.where(F.col("format") == "json"))
@@ -398,7 +397,7 @@ def normalize_bill_documents(documents: DataFrame) -> DataFrame:
 
 def accepted_bills(normalized: DataFrame) -> DataFrame:
     """The winning accepted document per bill key: greatest (path congress, path)."""
-    ok = normalized.where(F.col("reason").isNull()).drop("content")
+    ok = normalized.where(F.col("reason").isNull())
     cols = [c for c in ok.columns if c not in BILL_KEY]
     best = F.max_by(F.struct(*cols), F.struct("path_congress", "path"))
     return ok.groupBy(*BILL_KEY).agg(best.alias("w")).select(*BILL_KEY, "w.*")

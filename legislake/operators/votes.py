@@ -81,7 +81,6 @@ def normalize_votes(parsed: DataFrame) -> DataFrame:
         "path",
         "seq",
         "fetched_at",
-        "content",
         *[c for c in ("sha256",) if c in parsed.columns],
         "error",
         v["vote_id"].alias("voteid"),
@@ -104,7 +103,7 @@ def normalize_votes(parsed: DataFrame) -> DataFrame:
 
 def accepted_votes(normalized: DataFrame) -> DataFrame:
     """The winning accepted file per voteid: greatest (congress, path)."""
-    ok = normalized.where(F.col("reason").isNull()).drop("content")
+    ok = normalized.where(F.col("reason").isNull())
     cols = [c for c in ok.columns if c != "voteid"]
     best = F.max_by(F.struct(*cols), F.struct("congress", "path"))
     return ok.groupBy("voteid").agg(best.alias("w")).select("voteid", "w.*")
