@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legislake.functions import content_hash
-from legislake.sources.docs import current_files, manifest_kind
+from legislake.sources.docs import manifest_kind
 
 MANIFEST_VERSION = 1
 MANIFEST_ALGORITHM = "sha256"
@@ -60,9 +60,29 @@ def fingerprint(files: DataFrame, manifest: str | None = None) -> DataFrame:
     )
 
 
+def current_hashes(docs: DataFrame) -> DataFrame:
+    """`(path, sha256)` of the newest version of every path.
+
+    Every version is hashed where it is read and only hashes are shuffled to
+    pick the newest; copies of a version share its `seq` and its bytes.
+    """
+    hashed = docs.select("path", "seq", content_hash("content").alias("sha256"))
+    return hashed.groupBy("path").agg(F.max_by("sha256", "seq").alias("sha256"))
+
+
 def corpus_manifest(bill_docs: DataFrame, vote_docs: DataFrame) -> DataFrame:
     """Fingerprint every current fetched file, whatever its name, one row per path."""
-    return fingerprint(current_files(bill_docs), "bills").unionByName(fingerprint(current_files(vote_docs), "votes"))
+
+    def rows(docs: DataFrame, kind: str) -> DataFrame:
+        return current_hashes(docs).select(
+            "path",
+            "sha256",
+            F.lit(MANIFEST_VERSION).alias("version"),
+            F.lit(MANIFEST_ALGORITHM).alias("algorithm"),
+            F.lit(kind).alias("manifest"),
+        )
+
+    return rows(bill_docs, "bills").unionByName(rows(vote_docs, "votes"))
 
 
 def snapshot_diff(previous: DataFrame, current: DataFrame) -> DataFrame:

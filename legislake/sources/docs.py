@@ -183,3 +183,86 @@ def _quote_regex(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+def bill_picks(docs: DataFrame) -> DataFrame:
+    """The per-folder pick of `bill_documents`, by hash instead of bytes.
+
+    Each version is hashed where it is read, and the pick carries only
+    `(path, seq, sha256)` of the chosen file and of the sidecar, so the
+    shuffle moves hashes, not file bytes. `with_bill_content` fetches the bytes
+    of just the picks a run needs.
+    """
+    parts = bill_file_parts(docs).withColumn("sha256", F.sha2(F.col("content"), 256))
+    is_xml = F.col("format") == "xml"
+    file = F.struct("path", "seq", "sha256", "fetched_at")
+    agg = parts.groupBy("folder", "congress", "billtype").agg(
+        F.max_by(file, F.when(is_xml, F.col("seq"))).alias("xml"),
+        F.max_by(file, F.when(~is_xml, F.col("seq"))).alias("json"),
+    )
+    chosen = F.coalesce(F.col("xml"), F.col("json"))
+    has_xml = F.col("xml").isNotNull()
+    return agg.select(
+        "folder",
+        "congress",
+        "billtype",
+        chosen["path"].alias("path"),
+        chosen["seq"].alias("seq"),
+        F.when(has_xml, F.lit("xml")).otherwise(F.lit("json")).alias("format"),
+        chosen["sha256"].alias("sha256"),
+        chosen["fetched_at"].alias("fetched_at"),
+        F.when(has_xml, F.col("json")["path"]).alias("sidecar_path"),
+        F.when(has_xml, F.col("json")["seq"]).alias("sidecar_seq"),
+    )
+
+
+def _bytes_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`(path, seq, content)` for the wanted versions; the semi-join runs before any shuffle of bytes."""
+    rows = docs.select("path", "seq", "content").join(wanted, ["path", "seq"], "left_semi")
+    return rows.groupBy("path", "seq").agg(F.any_value("content").alias("content"))
+
+
+def with_bill_content(picks: DataFrame, docs: DataFrame) -> DataFrame:
+    """Attach file bytes to bill picks: `content` of the pick and `sidecar` of its JSON beside an XML.
+
+    Only the picked versions' bytes are read past the scan filter; for a run
+    that parses a few changed documents, adaptive execution broadcasts the
+    small key set, so unchanged files never leave their scan task.
+    """
+    wanted = picks.select("path", "seq").unionByName(
+        picks.where(F.col("sidecar_path").isNotNull()).select(F.col("sidecar_path").alias("path"), F.col("sidecar_seq").alias("seq"))
+    )
+    content = _bytes_of(docs, wanted)
+    side = content.select(F.col("path").alias("sidecar_path"), F.col("seq").alias("sidecar_seq"), F.col("content").alias("sidecar"))
+    return (
+        picks.join(content, ["path", "seq"], "left")
+        .join(side, ["sidecar_path", "sidecar_seq"], "left")
+        .drop("sidecar_path", "sidecar_seq")
+    )
+
+
+def vote_picks(docs: DataFrame) -> DataFrame:
+    """`vote_documents` by hash: the current version of each roll-call file as `(path, seq, sha256)`."""
+    p = F.col("path")
+    tagged = (
+        docs.where(p.rlike(_VOTE_FILE))
+        .withColumn("congress", _congress(F.regexp_extract(p, _VOTE_FILE, 2)))
+        .where(F.col("congress") >= FIRST_VOTE_CONGRESS)
+        .withColumn("sha256", F.sha2(F.col("content"), 256))
+    )
+    newest = F.max_by(F.struct("seq", "sha256", "fetched_at"), "seq")
+    cur = tagged.groupBy("path").agg(newest.alias("v")).select("path", "v.seq", "v.sha256", "v.fetched_at")
+    return cur.select(
+        F.regexp_extract(p, _VOTE_FILE, 1).alias("folder"),
+        _congress(F.regexp_extract(p, _VOTE_FILE, 2)).alias("congress"),
+        F.regexp_extract(p, _VOTE_FILE, 3).alias("year"),
+        "path",
+        "seq",
+        "sha256",
+        "fetched_at",
+    )
+
+
+def with_vote_content(picks: DataFrame, docs: DataFrame) -> DataFrame:
+    """Attach file bytes to roll-call picks, reading only the picked versions past the scan."""
+    return picks.join(_bytes_of(docs, picks.select("path", "seq")), ["path", "seq"], "left")
