@@ -109,11 +109,13 @@ def diff_summary(diff: DataFrame) -> DataFrame:
 def changed_files(picked: DataFrame, manifest: DataFrame) -> DataFrame:
     """Picked files that are new or whose hash differs from their manifest entry, as text.
 
-    `picked` has `path`, `seq` and `content`; `manifest` is the usable entries.
-    Adds `hash` and `status` (`new` or `changed`).
+    `picked` has `path`, `seq` and either `sha256` (hashed where the files were
+    read) or `content`; `manifest` is the usable entries. Adds `hash` and
+    `status` (`new` or `changed`).
     """
     entries = manifest.select("path", F.col("sha256").alias("_known"))
-    tagged = picked.withColumn("hash", content_hash("content")).join(entries, "path", "left")
+    digest = F.col("sha256") if "sha256" in picked.columns else content_hash("content")
+    tagged = picked.withColumn("hash", digest).join(entries, "path", "left")
     status = F.when(F.col("_known").isNull(), F.lit("new")).when(F.col("_known") != F.col("hash"), F.lit("changed"))
     return tagged.withColumn("status", status).where(F.col("status").isNotNull()).drop("_known")
 

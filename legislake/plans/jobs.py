@@ -25,7 +25,7 @@ from legislake.plans import analytics as A
 from legislake.plans import pipeline as P
 from legislake.plans.ingest import BillIngest, VoteIngest
 from legislake.session import scratch_path
-from legislake.sources.docs import bill_documents, read_table, vote_documents
+from legislake.sources.docs import bill_documents, bill_picks, read_table, vote_documents, vote_picks
 from legislake.streaming.ingest import StreamingIngest, run_available
 
 
@@ -425,8 +425,8 @@ def diff_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def changed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Picked bill and vote files that are new or changed against the stored manifest."""
     bill_docs, vote_docs = _docs(spark, source_dir)
-    picked = bill_documents(bill_docs).select("path", "seq", "content").unionByName(
-        vote_documents(vote_docs).select("path", "seq", "content")
+    picked = bill_picks(bill_docs).select("path", "seq", "sha256").unionByName(
+        vote_picks(vote_docs).select("path", "seq", "sha256")
     )
     return C.changed_files(picked, manifest_store(spark, source_dir)).select("path", "seq", "hash", "status")
 
@@ -441,15 +441,16 @@ def manifest_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Candidate, changed, skipped, processed and failed counts per kind and congress, with totals."""
-    bi, vi = bill_ingest_of(spark, source_dir), vote_ingest_of(spark, source_dir)
-    usable = manifest_store(spark, source_dir)
-    outcomes = bi.outcomes.withColumn("kind", F.lit("bills")).unionByName(
-        vi.outcomes.withColumn("kind", F.lit("votes"))
-    )
-    return C.run_stats(C.classify_candidates(outcomes, usable)).select(
-        "kind", "congress", "candidates", "changed", "skipped", "processed", "failed", "has_writes"
+    """Candidate, changed, skipped, processed and failed counts per kind and congress, with totals.
+
+    One run of both kinds against all usable manifest rows; only new or
+    changed documents are parsed to learn whether they would be accepted.
+    """
+    bill_docs, vote_docs = _docs(spark, source_dir)
+    stats, _, _ = P.congress_sync(
+        spark, bill_docs, vote_docs, read_table(spark, source_dir, "file_manifest"), manifest_per_kind=False
     )
+    return stats
 
 
 def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:

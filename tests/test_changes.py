@@ -2,6 +2,8 @@ import hashlib
 
 from helpers import bill_json, bill_path, bill_xml, docs
 
+from pyspark.sql import functions as F
+
 from legislake.operators import changes as C
 from legislake.plans.ingest import BillIngest
 
@@ -152,6 +154,15 @@ def test_sync_matches_run_stats_and_rerun_skips_everything(spark, data_root):
     calls = []
     stats, bills, votes = P.congress_sync(spark, bill_docs, vote_docs, stored, on_writes=lambda: calls.append(1))
     assert sorted(map(tuple, stats.collect()), key=str) == sorted(map(tuple, jobs.run_stats(spark, folder).collect()), key=str)
+    # The same counts from parsing every picked document, then classifying all of them.
+    from legislake.plans.ingest import BillIngest, VoteIngest
+
+    outcomes = BillIngest(bill_docs).outcomes.withColumn("kind", F.lit("bills")).unionByName(
+        VoteIngest(vote_docs).outcomes.withColumn("kind", F.lit("votes"))
+    )
+    slow = C.run_stats(C.classify_candidates(outcomes, C.manifest_store(stored)))
+    cols = ["kind", "congress", "candidates", "changed", "skipped", "processed", "failed", "has_writes"]
+    assert sorted(map(tuple, slow.select(*cols).collect()), key=str) == sorted(map(tuple, stats.select(*cols).collect()), key=str)
     assert calls == [1]
     again, _, _ = P.congress_sync(spark, bill_docs, vote_docs, stored, bill_state=bills, vote_state=votes, on_writes=lambda: calls.append(2))
     total = again.where("kind is null").first()
