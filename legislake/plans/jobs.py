@@ -447,10 +447,9 @@ def run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     changed documents are parsed to learn whether they would be accepted.
     """
     bill_docs, vote_docs = _docs(spark, source_dir)
-    stats, _, _ = P.congress_sync(
-        spark, bill_docs, vote_docs, read_table(spark, source_dir, "file_manifest"), manifest_per_kind=False
+    return P.run_statistics(bill_docs, vote_docs, manifest_store(spark, source_dir)).select(
+        "kind", "congress", "candidates", "changed", "skipped", "processed", "failed", "has_writes"
     )
-    return stats
 
 
 def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:
