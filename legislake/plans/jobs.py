@@ -246,26 +246,32 @@ def normalize_vote(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_bill_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored actions of the accepted bills, in document order, with stable ids."""
     return bill_ingest_of(spark, source_dir).bill_actions
 
 
 def ingest_bill_cosponsors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cosponsor row per (bill, member); the first listing wins."""
     return bill_ingest_of(spark, source_dir).bill_cosponsors
 
 
 def ingest_bill_committees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links from accepted XML bills to the committees they were referred to."""
     return bill_ingest_of(spark, source_dir).bill_committees
 
 
 def ingest_committees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The committee dimension; the last entry per code wins."""
     return bill_ingest_of(spark, source_dir).committees
 
 
 def ingest_bill_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct legislative subjects of the accepted XML bills."""
     return bill_ingest_of(spark, source_dir).bill_subjects
 
 
 def ingest_vote_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One ballot per (vote, member) with a normalized position."""
     return vote_ingest_of(spark, source_dir).vote_members
 
 
@@ -419,6 +425,7 @@ def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def diff_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths per change class between the stored manifest and the current files."""
     return C.diff_summary(snapshot_diff(spark, source_dir))
 
 
@@ -520,6 +527,7 @@ def upsert_bills(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored votes merged with the batch of files current since the cutoff; the batch wins."""
     stored, batch = _split_votes(spark, source_dir)
     return M.upsert_votes(stored.votes, batch.votes).select(
         "voteid", "congress", "votenumber", "votedate", "question", "result", "chamber", "votetype", "bill_type", "bill_number"
@@ -560,6 +568,7 @@ def replace_children(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_committees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored committees merged with the entries of documents current since the cutoff."""
     stored, batch = _split_bills(spark, source_dir)
     return M.upsert_committees(stored.committees, B.committee_entries(batch.winners))
 
@@ -702,14 +711,17 @@ def sanitize_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def thumbnail_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog images selected for thumbnails, with output format and path."""
     return T.thumbnail_worklist(read_table(spark, source_dir, "image_catalog"))
 
 
 def thumbnail_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thumbnail size of every decodable catalog image at 400 pixels wide."""
     return T.thumbnail_sizes(read_table(spark, source_dir, "image_catalog"))
 
 
 def thumbnail_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The thumbnail batch: selected images with path, format and size."""
     return T.thumbnail_plan(read_table(spark, source_dir, "image_catalog"))
 
 
