@@ -319,82 +319,100 @@ def _bills(spark: SparkSession, source_dir: str) -> BillIngest:
 
 
 def recent_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills with the most recent status dates."""
     return A.recent_bills(_bills(spark, source_dir).bills)
 
 
 def largest_coalitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills with the most stored cosponsors."""
     b = _bills(spark, source_dir)
     return A.largest_coalitions(b.bills, b.bill_cosponsors)
 
 
 def top_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subjects attached to the most bills."""
     return A.top_subjects(_bills(spark, source_dir).bill_subjects)
 
 
 def active_committees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Committees linked to the most bills."""
     b = _bills(spark, source_dir)
     return A.active_committees(b.bill_committees, b.committees)
 
 
 def deepest_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills with the longest action histories."""
     b = _bills(spark, source_dir)
     return A.deepest_histories(b.bills, b.bill_actions)
 
 
 def missing_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills lacking a title, sponsor, summary or policy area."""
     return A.missing_metadata(_bills(spark, source_dir).bills)
 
 
 def broad_and_busy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills with many cosponsors and actions on many days."""
     b = _bills(spark, source_dir)
     return A.broad_and_busy(b.bills, b.bill_cosponsors, b.bill_actions)
 
 
 def prolific_sponsors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sponsors with the most bills."""
     return A.prolific_sponsors(_bills(spark, source_dir).bills)
 
 
 def bipartisan_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills with many Democratic and Republican cosponsors."""
     b = _bills(spark, source_dir)
     return A.bipartisan_bills(b.bills, b.bill_cosponsors)
 
 
 def policy_area_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bill counts per policy area and congress."""
     return A.policy_area_trends(_bills(spark, source_dir).bills)
 
 
 def vote_tally(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yea and nay counts and margin per vote."""
     return A.vote_tally(vote_ingest_of(spark, source_dir).vote_members)
 
 
 def widest_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Votes with the widest yea-nay margin."""
     v = vote_ingest_of(spark, source_dir)
     return A.widest_margins(v.votes, v.vote_members)
 
 
 def closest_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Votes with the narrowest yea-nay margin."""
     v = vote_ingest_of(spark, source_dir)
     return A.closest_votes(v.votes, v.vote_members)
 
 
 def most_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members with the most not-voting ballots."""
     return A.most_absent(vote_ingest_of(spark, source_dir).vote_members)
 
 
 def bills_with_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest votes on stored bills."""
     return A.bills_with_votes(_bills(spark, source_dir).bills, vote_ingest_of(spark, source_dir).votes)
 
 
 def party_crossovers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members who most often vote against their party's majority."""
     return A.party_crossovers(vote_ingest_of(spark, source_dir).vote_members)
 
 
 def recent_committees(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Committees with the most recently active bills."""
     b = _bills(spark, source_dir)
     return A.recent_committees(b.bills, b.bill_committees, b.committees, as_of=as_of)
 
 
 def recent_close_votes(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The narrowest recent votes."""
     v = vote_ingest_of(spark, source_dir)
     return A.recent_close_votes(v.votes, v.vote_members, as_of=as_of)
 
