@@ -27,7 +27,6 @@ VOTE_COLUMNS = [
     "source_url",
     "votetype",
 ]
-MEMBER_COLUMNS = ["voteid", "bioguide_id", "display_name", "party", "state", "position"]
 
 
 def parse_vote_json(files: DataFrame) -> DataFrame:

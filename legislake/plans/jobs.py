@@ -21,6 +21,7 @@ from legislake.operators import checks as K
 from legislake.operators import merge as M
 from legislake.operators import content as T
 from legislake.operators import search as S
+from legislake.operators import votes as V
 from legislake.plans import analytics as A
 from legislake.plans import pipeline as P
 from legislake.plans.ingest import BillIngest, VoteIngest
@@ -100,9 +101,7 @@ def read_bill_xml(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_vote_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current roll-call file parsed with the explicit vote schema; ballots kept as JSON text."""
-    from legislake.operators.votes import parse_vote_json
-
-    parsed = parse_vote_json(VoteIngest(read_table(spark, source_dir, "vote_docs")).documents)
+    parsed = V.parse_vote_json(VoteIngest(read_table(spark, source_dir, "vote_docs")).documents)
     v = F.col("v")
     ballots = F.transform_values(
         F.coalesce(v["votes"], F.create_map().cast("map<string,array<variant>>")),
@@ -240,9 +239,7 @@ def vote_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalize_vote(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vote row of every accepted roll-call file (before matching files by voteid)."""
     n = vote_ingest_of(spark, source_dir).normalized
-    from legislake.operators.votes import VOTE_COLUMNS
-
-    return n.where(F.col("reason").isNull()).select("path", *VOTE_COLUMNS)
+    return n.where(F.col("reason").isNull()).select("path", *V.VOTE_COLUMNS)
 
 
 def ingest_bill_actions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,14 +289,12 @@ def dedupe_first_wins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per child table keeping the first entry per key: entries listed, rows kept, rows dropped."""
     bi = bill_ingest_of(spark, source_dir)
     vi = vote_ingest_of(spark, source_dir)
-    from legislake.operators.votes import member_entries
-
     w = bi.winners
     listed = [
         ("bill_cosponsors", w.select(F.explode("cosponsors")), bi.bill_cosponsors),
         ("bill_committees", w.select(F.explode("committees")), bi.bill_committees),
         ("bill_subjects", w.select(F.explode("subjects")), bi.bill_subjects),
-        ("vote_members", member_entries(vi.winners), vi.vote_members),
+        ("vote_members", V.member_entries(vi.winners), vi.vote_members),
     ]
     rows = None
     for name, entries, kept in listed:

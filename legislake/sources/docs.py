@@ -21,8 +21,6 @@ FIRST_BILL_CONGRESS = 93
 FIRST_VOTE_CONGRESS = 101
 
 BILL_XML_NAME = "fdsys_billstatus.xml"
-BILL_JSON_NAME = "data.json"
-VOTE_JSON_NAME = "data.json"
 
 _BILL_FOLDER = r"^(congress/data/(\d+)/bills/(" + "|".join(BILL_TYPES) + r")/([^/]+))/"
 _BILL_FILE = _BILL_FOLDER + r"(fdsys_billstatus\.xml|data\.json)$"

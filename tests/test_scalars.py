@@ -2,7 +2,6 @@ import datetime as dt
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from legislake.functions import (
     bill_status,
