@@ -29,3 +29,22 @@ def test_full_load_writes_tables_quarantine_and_manifest(spark, scratch, data_ro
     assert {"bills", "bill_actions", "_manifests", "_quarantine"} <= names
     manifest = spark.read.parquet(os.path.join(scratch, "_manifests", "bills"))
     assert manifest.count() == total.processed
+
+
+def test_merged_votes_rewrite_only_touched_partitions_unless_one_empties(spark, scratch):
+    from legislake.operators import merge as M
+
+    schema = "voteid string, congress int, question string"
+    stored = spark.createDataFrame([("v1", 117, "a"), ("v2", 116, "b"), ("v3", 118, "c")], schema)
+    P.write_tables({"votes": stored}, scratch)
+    edit = spark.createDataFrame([("v3", 118, "c2")], schema)
+    touched = M.touched_congresses(edit)
+    assert P.write_merged("votes", M.upsert_votes(stored, edit), M.upsert_votes_partitions(stored, edit), touched, scratch)
+    moved = spark.createDataFrame([("v1", 118, "a")], schema)
+    current = spark.read.parquet(os.path.join(scratch, "votes")).select("voteid", "congress", "question")
+    touched = M.touched_congresses(moved, current.join(moved.select("voteid"), "voteid", "left_semi"))
+    full = M.upsert_votes(current, moved).checkpoint()
+    parts = M.upsert_votes_partitions(current, moved).checkpoint()
+    assert not P.write_merged("votes", full, parts, touched.checkpoint(), scratch)
+    got = sorted((r.voteid, r.congress, r.question) for r in spark.read.parquet(os.path.join(scratch, "votes")).collect())
+    assert got == [("v1", 118, "a"), ("v2", 116, "b"), ("v3", 118, "c2")]
