@@ -47,13 +47,18 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule): `pk`, `not_null` and `fk` breaches, counted."""
     rows = []
     for name, key in PRIMARY_KEYS.items():
-        extra = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("c")).agg(
-            F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("n")
+        # One aggregation per table counts both key repeats and rows missing a required value.
+        required = REQUIRED.get(name, [])
+        any_null: Column = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required], F.lit(False))
+        per_key = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("c"), F.count_if(any_null).alias("nn"))
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("pk"), F.coalesce(F.sum("nn"), F.lit(0)).alias("not_null")
+        )
+        rules = ["pk"] + (["not_null"] if required else [])
+        both = totals.select(F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("n")) for r in rules])).alias("x"))
+        rows.append(
+            both.select(F.lit(name).alias("table_name"), F.col("x.rule").alias("rule"), F.col("x.n").cast("long").alias("violations"))
         )
-        rows.append(_row(name, "pk", extra))
-    for name, cols in REQUIRED.items():
-        any_null: Column = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        rows.append(_row(name, "not_null", tables[name].agg(F.count_if(any_null).alias("n"))))
     bills = tables["bills"].select(*BILL_KEY)
     for name in ["bill_actions", "bill_cosponsors", "bill_subjects"]:
         rows.append(_row(name, "fk", _count(tables[name].join(bills, BILL_KEY, "left_anti"))))
