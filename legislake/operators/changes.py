@@ -189,6 +189,11 @@ def load_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the fetched-file tables and the stored manifest.
+MANIFEST_REJECTS_SQL = """
+SELECT path, sha256, version, algorithm, manifest FROM file_manifest
+WHERE NOT coalesce(version = 1 AND algorithm = 'sha256', false)
+"""
+
 MANIFEST_STORE_SQL = """
 SELECT path, sha256, manifest FROM file_manifest WHERE version = 1 AND algorithm = 'sha256'
 """

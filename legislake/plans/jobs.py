@@ -772,3 +772,13 @@ def streaming_vote_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.table(spark, "votes").select(
         "voteid", "congress", "votenumber", "votedate", "question", "result", "chamber", "votetype"
     )
+
+
+def thumbnail_problems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected catalog images left out of the thumbnail plan: unsupported format or no usable size."""
+    return T.thumbnail_problems(read_table(spark, source_dir, "image_catalog"))
+
+
+def manifest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored manifest rows ignored for an unsupported version or algorithm; their files count as new."""
+    return C.manifest_rejects(read_table(spark, source_dir, "file_manifest"))

@@ -16,6 +16,7 @@ CASES = {
     "scan_bill_files": (jobs.scan_bill_files, D.SCAN_BILL_FILES_SQL),
     "scan_vote_files": (jobs.scan_vote_files, D.SCAN_VOTE_FILES_SQL),
     "manifest_store": (jobs.manifest_store, C.MANIFEST_STORE_SQL),
+    "manifest_rejects": (jobs.manifest_rejects, C.MANIFEST_REJECTS_SQL),
     "corpus_manifest": (jobs.corpus_manifest, C.CORPUS_MANIFEST_SQL),
     "snapshot_diff": (jobs.snapshot_diff, C.SNAPSHOT_DIFF_SQL),
     "diff_summary": (jobs.diff_summary, C.DIFF_SUMMARY_SQL),
