@@ -1,4 +1,7 @@
-"""Builders of small fetched-file tables for tests."""
+"""Builders of small fetched-file tables for tests.
+
+Every document, name, member id and URL built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

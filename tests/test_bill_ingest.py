@@ -11,6 +11,7 @@ def _by(rows, *cols):
 
 
 def test_folder_pick_prefers_current_xml_and_ignores_other_files(spark):
+    # Made-up files; "<broken" is deliberately malformed XML.
     d = docs(
         spark,
         [
@@ -104,6 +105,7 @@ def test_latest_action_link_prefers_last_matching_text(spark):
 
 
 def test_json_rules_and_rejects(spark):
+    # Made-up documents, several deliberately broken: truncated JSON, Latin-1 bytes, bad dates.
     cos = [{"title": "Rep", "name": "A", "state": "CA", "party": "D"}, {"title": "", "name": "B", "state": "TX", "party": "R"}]
     d = docs(
         spark,

@@ -45,6 +45,7 @@ def test_changed_files_compares_hash_as_text(spark):
 
 
 def test_manifest_refresh_keeps_failed_and_absent_entries(spark):
+    # Made-up files; "<broken" is deliberately malformed XML.
     good, bad = bill_xml(number="5"), "<broken"
     d = docs(spark, [(1, bill_path(118, "hr", 5), good), (1, bill_path(118, "hr", 6), bad)])
     ing = BillIngest(d)
@@ -112,6 +113,7 @@ def test_one_pass_history_equals_monthly_runs(spark):
     def at(month: int, day: int = 3):
         return dt.datetime(2025, month, day, tzinfo=dt.timezone.utc)
 
+    # Made-up history, including a deliberately truncated document.
     a, b = bill_xml(number="5", title="A"), bill_xml(number="5", title="B")
     rows = [
         # A, B, A for one path across months.

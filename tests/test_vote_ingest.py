@@ -6,6 +6,7 @@ from legislake.plans.ingest import VoteIngest
 
 
 def test_votes_ballots_and_rejects(spark):
+    # Made-up roll calls; some are deliberately invalid (number ballots, bad dates, wrong types).
     ballots = {
         "Yea": [{"id": "A1", "display_name": "Aa", "party": "D", "state": "CA"}, "VP", None, {}, {"id": ""}],
         "Nay": [{"id": "B1", "display_name": "", "party": "R", "state": "TX"}, {"id": "A1", "display_name": "Dup"}],
