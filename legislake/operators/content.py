@@ -64,16 +64,23 @@ class _Cleaner(HTMLParser):
         self.out: list[str] = []
         self.open: list[str] = []
         self.skip: list[str] = []
+        self.removed: dict[str, int] = {}
+
+    def _drop(self, tag: str) -> None:
+        self.removed[tag] = self.removed.get(tag, 0) + 1
 
     def handle_starttag(self, tag, attrs):
         if self.skip:
             if tag == self.skip[-1] or tag in self.policy.dropped:
                 self.skip.append(tag)
+            self._drop(tag)
             return
         if tag in self.policy.dropped:
             self.skip.append(tag)
+            self._drop(tag)
             return
         if tag not in self.policy.tags:
+            self._drop(tag)
             return
         allowed = self.policy.attributes.get(tag, frozenset())
         parts = []
@@ -128,6 +135,33 @@ def clean_html_text(text: str | None, policy: HtmlPolicy = DEFAULT_POLICY) -> st
     return cleaner.result()
 
 
+def clean_html_with_removed(text: str | None, policy: HtmlPolicy = DEFAULT_POLICY) -> tuple[str | None, dict[str, int]]:
+    """Clean one HTML string and count the start tags removed, by tag name."""
+    if text is None:
+        return None, {}
+    cleaner = _Cleaner(policy)
+    cleaner.feed(text)
+    return cleaner.result(), cleaner.removed
+
+
+def removed_tags_udf(policy: HtmlPolicy = DEFAULT_POLICY):
+    """A vectorized UDF giving, per HTML string, the count of each removed tag."""
+
+    @pandas_udf("map<string,int>")
+    def removed(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda v: clean_html_with_removed(v, policy)[1] if isinstance(v, str) else {})
+
+    return removed
+
+
+def removed_tags(notes: DataFrame, policy: HtmlPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per collection and tag: how many elements cleaning removed and from how many notes."""
+    per_note = notes.select("collection", F.explode(removed_tags_udf(policy)(F.col("html"))).alias("tag", "n"))
+    return per_note.groupBy("collection", "tag").agg(
+        F.sum("n").cast("long").alias("removed"), F.count(F.lit(1)).alias("notes")
+    )
+
+
 def clean_html_udf(policy: HtmlPolicy = DEFAULT_POLICY):
     """A vectorized UDF cleaning an HTML string column with `policy`."""
 

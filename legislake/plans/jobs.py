@@ -723,6 +723,11 @@ def sanitize_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.sanitize_audit(notes, T.sanitize_corpus(notes))
 
 
+def removed_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per collection and tag, the elements HTML cleaning removed from the rendered notes."""
+    return T.removed_tags(read_table(spark, source_dir, "rendered_notes"))
+
+
 def thumbnail_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog images selected for thumbnails, with output format and path."""
     return T.thumbnail_worklist(read_table(spark, source_dir, "image_catalog"))
