@@ -48,3 +48,26 @@ def test_merged_votes_rewrite_only_touched_partitions_unless_one_empties(spark,
     assert not P.write_merged("votes", full, parts, touched.checkpoint(), scratch)
     got = sorted((r.voteid, r.congress, r.question) for r in spark.read.parquet(os.path.join(scratch, "votes")).collect())
     assert got == [("v1", 118, "a"), ("v2", 116, "b"), ("v3", 118, "c2")]
+
+
+def test_file_tree_source_feeds_the_same_ingest(spark, scratch):
+    from helpers import bill_json, bill_xml
+
+    from legislake.plans.ingest import BillIngest
+    from legislake.sources.docs import read_file_tree
+
+    # Made-up files written as a folder tree.
+    files = {
+        "congress/data/118/bills/hr/hr5/fdsys_billstatus.xml": bill_xml(number="5"),
+        "congress/data/118/bills/hr/hr5/data.json": bill_json(number="5", congress="118", status="PASSED"),
+        "congress/data/101/bills/s/s7/data.json": bill_json(number="7", bill_type="s"),
+    }
+    for rel, text in files.items():
+        full = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as fh:
+            fh.write(text)
+    tree = read_file_tree(spark, scratch)
+    assert sorted(r.path for r in tree.collect()) == sorted(files)
+    bills = {(r.billtype, r.billnumber): r.bill_status for r in BillIngest(tree).bills.collect()}
+    assert bills == {("hr", 5): "passed", ("s", 7): "referred"}
