@@ -59,32 +59,13 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         rows.append(
             both.select(F.lit(name).alias("table_name"), F.col("x.rule").alias("rule"), F.col("x.n").cast("long").alias("violations"))
         )
-    # Child rows of the four bill tables are checked against bills in one join; committee links
-    # also against the committee dimension.
-    children = ["bill_actions", "bill_cosponsors", "bill_subjects", "bill_committees"]
-    tagged = reduce(
-        DataFrame.unionByName,
-        [
-            tables[name].select(
-                *BILL_KEY,
-                (F.col("committee_code") if name == "bill_committees" else F.lit(None).cast("string")).alias("committee_code"),
-                F.lit(name).alias("table_name"),
-            )
-            for name in children
-        ],
-    )
     known_bills = tables["bills"].select(*BILL_KEY).distinct().withColumn("_bill", F.lit(True))
+    for name in ["bill_actions", "bill_cosponsors", "bill_subjects"]:
+        rows.append(_row(name, "fk", _count(tables[name].join(known_bills, BILL_KEY, "left_anti"))))
+    # A committee link is one breach whether its bill, its committee or both are missing.
     known_codes = tables["committees"].select("committee_code").distinct().withColumn("_code", F.lit(True))
-    checked = tagged.join(known_bills, BILL_KEY, "left").join(known_codes, "committee_code", "left")
-    breach = F.col("_bill").isNull() | ((F.col("table_name") == "bill_committees") & F.col("_code").isNull())
-    spark = tables["bills"].sparkSession
-    zero = spark.createDataFrame([(n, 0) for n in children], "table_name string, n long")
-    fk = checked.groupBy("table_name").agg(F.count_if(breach).alias("n")).unionByName(zero)
-    rows.append(
-        fk.groupBy("table_name").agg(F.sum("n").cast("long").alias("violations")).select(
-            "table_name", F.lit("fk").alias("rule"), "violations"
-        )
-    )
+    links = tables["bill_committees"].join(known_bills, BILL_KEY, "left").join(known_codes, "committee_code", "left")
+    rows.append(_row("bill_committees", "fk", _count(links.where("_bill IS NULL OR _code IS NULL"))))
     rows.append(
         _row("vote_members", "fk", _count(tables["vote_members"].join(tables["votes"].select("voteid"), "voteid", "left_anti")))
     )

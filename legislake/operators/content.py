@@ -40,7 +40,7 @@ class HtmlPolicy:
     url_attributes: frozenset[str] = frozenset({"href", "src"})
     url_schemes: frozenset[str] = frozenset({"http", "https", "mailto"})
     # Elements removed together with everything inside them.
-    dropped: frozenset[str] = frozenset({"script", "style", "iframe", "object", "embed", "noscript", "template"})
+    dropped: frozenset[str] = frozenset({"script", "style", "iframe", "object"})
     link_rel: str = "noopener noreferrer"
 
 

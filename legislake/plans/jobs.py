@@ -26,6 +26,7 @@ from legislake.plans import analytics as A
 from legislake.plans import pipeline as P
 from legislake.plans.ingest import BillIngest, VoteIngest
 from legislake.session import scratch_path
+from legislake.sources import docs as D
 from legislake.sources.docs import bill_documents, bill_picks, read_table, vote_documents, vote_picks
 from legislake.streaming.ingest import StreamingIngest, run_available
 
@@ -71,16 +72,12 @@ def vote_ingest_of(spark: SparkSession, source_dir: str) -> VoteIngest:
 
 def scan_bill_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per bill folder, the current status XML or else the current JSON the ingest parses."""
-    return BillIngest(read_table(spark, source_dir, "bill_docs")).documents.select(
-        "folder", "congress", "billtype", "path", "seq", "format"
-    )
+    return D.scan_bill_files(read_table(spark, source_dir, "bill_docs"))
 
 
 def scan_vote_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per roll-call folder, the current data.json the ingest parses."""
-    return VoteIngest(read_table(spark, source_dir, "vote_docs")).documents.select(
-        "folder", "congress", "year", "path", "seq"
-    )
+    return D.scan_vote_files(read_table(spark, source_dir, "vote_docs"))
 
 
 def read_bill_xml(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +101,7 @@ def read_vote_json(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = V.parse_vote_json(VoteIngest(read_table(spark, source_dir, "vote_docs")).documents)
     v = F.col("v")
     ballots = F.transform_values(
-        F.coalesce(v["votes"], F.create_map().cast("map<string,array<variant>>")),
+        v["votes"],
         lambda k, arr: F.transform(F.coalesce(arr, F.array().cast("array<variant>")), lambda e: F.to_json(e)),
     )
     return parsed.select(
@@ -473,9 +470,11 @@ def run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled run, votes then bills, each with its own manifest; its run statistics."""
+    """The scheduled run, votes then bills, stored in the shared folder with its manifests; its run statistics."""
     bill_docs, vote_docs = _docs(spark, source_dir)
-    stats, _, _ = P.congress_sync(spark, bill_docs, vote_docs, read_table(spark, source_dir, "file_manifest"))
+    stats, _, _ = P.congress_sync(
+        spark, bill_docs, vote_docs, read_table(spark, source_dir, "file_manifest"), store_root=scratch_path(spark, "sync")
+    )
     return stats
 
 
@@ -787,3 +786,28 @@ def thumbnail_problems(spark: SparkSession, source_dir: str) -> DataFrame:
 def manifest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored manifest rows ignored for an unsupported version or algorithm; their files count as new."""
     return C.manifest_rejects(read_table(spark, source_dir, "file_manifest"))
+
+
+def search_postings_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every search term with the number of bills or votes that hold it, per index."""
+    def terms(postings: DataFrame, index: str, key: list[str]) -> DataFrame:
+        held = postings.select("lexeme", *key).distinct()
+        return held.groupBy("lexeme").agg(F.count("*").alias("documents")).select(F.lit(index).alias("index"), "lexeme", "documents")
+
+    return terms(bill_postings(spark, source_dir), "bills", M.BILL_KEY).unionByName(terms(vote_postings(spark, source_dir), "votes", ["voteid"]))
+
+
+def migrate_committee_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The old committee links in the new layout, as stored.
+
+    The committee dimension is written first. Links without a code or without a stored bill
+    are set aside in a table of their own.
+    """
+    legacy = read_table(spark, source_dir, "committee_links_legacy")
+    bills = bill_ingest_of(spark, source_dir).bills.select(*M.BILL_KEY).distinct()
+    root = scratch_path(spark, "committee-links")
+    backfill_committees(spark, source_dir).write.parquet(f"{root}/committees")
+    M.legacy_bridge(legacy).join(bills, M.BILL_KEY, "left_semi").write.parquet(f"{root}/bill_committees")
+    uncoded = legacy.where("committee_code IS NULL").select(*M.BILL_KEY, "committee_code")
+    M.legacy_bridge(legacy).join(bills, M.BILL_KEY, "left_anti").unionByName(uncoded).write.parquet(f"{root}/refused")
+    return spark.read.parquet(f"{root}/bill_committees")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,8 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     On a cluster this is `spark.checkpoint.dir`, a shared file system path
-    named when the application starts. Only when the session names none
-    (local runs and tests) a fresh local folder is made and registered.
+    named when the application starts; without one a cluster session is refused.
+    In local mode, where all tasks share one disk, a fresh local folder is made.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="legislake-ckpt-")
     sc.setCheckpointDir(folder)
     return folder

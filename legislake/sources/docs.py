@@ -93,8 +93,13 @@ def bill_documents(docs: DataFrame) -> DataFrame:
 
 
 def scan_bill_files(docs: DataFrame) -> DataFrame:
-    """Per bill folder, the one current file the ingest parses."""
-    return bill_documents(docs).select("folder", "congress", "billtype", "path", "seq", "format")
+    """Per bill folder, the one current file the ingest parses; picked without reading file contents."""
+    return bill_documents(docs.withColumn("content", F.lit(None).cast("binary"))).select("folder", "congress", "billtype", "path", "seq", "format")
+
+
+def scan_vote_files(docs: DataFrame) -> DataFrame:
+    """Per roll-call folder, its current `data.json`; picked without reading file contents."""
+    return vote_documents(docs.withColumn("content", F.lit(None).cast("binary"))).select("folder", "congress", "year", "path", "seq")
 
 
 def vote_documents(docs: DataFrame) -> DataFrame:
@@ -117,11 +122,6 @@ def vote_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def scan_vote_files(docs: DataFrame) -> DataFrame:
-    """Per roll-call folder, the current data.json the ingest parses."""
-    return vote_documents(docs).select("folder", "congress", "year", "path", "seq")
-
-
 def manifest_kind(path: Column) -> Column:
     """`bills` or `votes`, from the folder kind in a fetched path."""
     return F.when(path.rlike(r"^congress/data/[^/]+/votes/"), F.lit("votes")).otherwise(F.lit("bills"))

@@ -31,23 +31,42 @@ def test_full_load_writes_tables_quarantine_and_manifest(spark, scratch, data_ro
     assert manifest.count() == total.processed
 
 
-def test_merged_votes_rewrite_only_touched_partitions_unless_one_empties(spark, scratch):
+def test_merged_votes_rewrite_only_touched_partitions_and_clear_emptied_ones(spark, scratch):
     from legislake.operators import merge as M
 
     schema = "voteid string, congress int, question string"
     stored = spark.createDataFrame([("v1", 117, "a"), ("v2", 116, "b"), ("v3", 118, "c")], schema)
     P.write_tables({"votes": stored}, scratch)
-    edit = spark.createDataFrame([("v3", 118, "c2")], schema)
-    touched = M.touched_congresses(edit)
-    assert P.write_merged("votes", M.upsert_votes(stored, edit), M.upsert_votes_partitions(stored, edit), touched, scratch)
-    moved = spark.createDataFrame([("v1", 118, "a")], schema)
-    current = spark.read.parquet(os.path.join(scratch, "votes")).select("voteid", "congress", "question")
-    touched = M.touched_congresses(moved, current.join(moved.select("voteid"), "voteid", "left_semi"))
-    full = M.upsert_votes(current, moved).checkpoint()
-    parts = M.upsert_votes_partitions(current, moved).checkpoint()
-    assert not P.write_merged("votes", full, parts, touched.checkpoint(), scratch)
+    untouched = file_times(os.path.join(scratch, "votes", "congress=116"))
+    moved = spark.createDataFrame([("v1", 118, "a"), ("v3", 118, "c2")], schema)
+    parts = M.upsert_votes_partitions(stored, moved).checkpoint()
+    P.write_merged("votes", parts, M.touched_congresses(moved, stored.where("voteid = 'v1'")), scratch)
     got = sorted((r.voteid, r.congress, r.question) for r in spark.read.parquet(os.path.join(scratch, "votes")).collect())
     assert got == [("v1", 118, "a"), ("v2", 116, "b"), ("v3", 118, "c2")]
+    assert file_times(os.path.join(scratch, "votes", "congress=116")) == untouched
+
+
+def file_times(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names}
+
+
+def test_a_second_sync_continues_from_the_store_and_writes_nothing(spark, scratch, data_root):
+    from legislake.sources.docs import read_table
+
+    bills, votes, manifest = (read_table(spark, os.path.join(data_root, "sf0.001"), t) for t in ("bill_docs", "vote_docs", "file_manifest"))
+    signals = []
+    run = lambda docs: P.congress_sync(spark, docs, votes, manifest, store_root=scratch, on_writes=lambda: signals.append(1))[0].collect()
+    early = bills.where(f"seq < {bills.approxQuantile('seq', [0.5], 0.0)[0]}")
+    assert any(r.processed for r in run(early))
+    first = {r[:2]: r.rows for r in P.stored_counts(spark, ["bills", "votes", "bill_actions"], scratch).collect()}
+    assert any(r.processed for r in run(bills))
+    second = {r[:2]: r.rows for r in P.stored_counts(spark, ["bills", "votes", "bill_actions"], scratch).collect()}
+    for key, rows in first.items():
+        assert key[0] == "bill_actions" or second[key] >= rows
+    before = file_times(scratch)
+    again = run(bills)
+    assert file_times(scratch) == before and len(signals) == 2
+    assert not any(r.processed or r.has_writes for r in again)
 
 
 def test_file_tree_source_feeds_the_same_ingest(spark, scratch):
