@@ -93,15 +93,17 @@ def mixtures(texts: list[str], tables: np.ndarray, rounds: int = 6, penalty: flo
     return out
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_CHARS:
-            yield start, texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, texts[start:]
+def _chunks(rows: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about `CHUNK_CHARS` characters, nulls as empty texts."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row.as_py() or "")
+        size += len(part[-1])
+        if size > CHUNK_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 def identify(text: Column, known: dict[str, np.ndarray]) -> Column:
@@ -111,9 +113,8 @@ def identify(text: Column, known: dict[str, np.ndarray]) -> Column:
 
     @F.arrow_udf(RESULT)
     def judge(rows: pa.Array) -> pa.Array:
-        texts = [t or "" for t in rows.to_pylist()]
         found = []
-        for start, part in _chunks(texts):
+        for part in _chunks(rows):
             share = mixtures(part, tables) if names else np.zeros((0, len(part)))
             for i, text in enumerate(part):
                 order = [k for k in np.argsort(-share[:, i], kind="stable").tolist() if share[k, i] > 0]

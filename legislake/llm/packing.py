@@ -26,7 +26,7 @@ from legislake.session import checkpoint_dir
 CAPACITY = 4096
 GRID = 64
 BUCKET_ROWS = 20_000
-MAX_WORDS = 700_000
+MAX_WORDS = 250_000
 MARK = "|"
 
 
