@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_STATES = 150_000
-MAX_PIECES = 400_000
+MAX_STATES = 120_000
+MAX_PIECES = 250_000
 BYTES = [bytes([b]) for b in range(256)]
 
 
@@ -180,7 +180,8 @@ def encode_text(spark: SparkSession, text: Column, ranks_path: str, pattern: str
         encoder = _encoder(lines.value, pattern)
         return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary())
 
-    return encode(text)
+    # Called nondeterministic so that Spark encodes once, not once for every use of the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
@@ -194,3 +195,17 @@ def decode_ids(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
         return pa.array((decoder.decode(r.as_py() or b"") for r in rows), pa.string())
 
     return decode(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """A struct of the text's `ids` and of the `text` they decode to, made in one pass."""
+    with open(ranks_path, "rb") as file:
+        lines = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, decoder = _encoder(lines.value, SPLIT_PATTERN), _decoder(lines.value)
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.string())], ["ids", "text"])
+
+    return both(text)

@@ -87,12 +87,12 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = read(spark, source_dir, "documents").select("doc_id", bpe.encode_text(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    coded = bpe.round_trip(spark, F.col("text"), ranks)
+    return read(spark, source_dir, "documents").select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(spark, F.col("ids"), ranks).cast("binary"), 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
