@@ -11,6 +11,7 @@ on its own. No documents give no sequences.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,7 @@ GRID = 64
 BUCKET_ROWS = 20_000
 MAX_WORDS = 250_000
 MARK = "|"
+SIGNS = string.punctuation.replace("'", "")  # an apostrophe may start a token of its own with letters
 
 
 class WordTokenizer:
@@ -50,26 +52,34 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > MAX_WORDS:
             self.older, self.known = self.known, {"": b""}
+        known, older = self.known, self.older
+        known.update((word, older[word]) for word in words if word in older)
+        # Letters never share a token with the signs behind them, so both are looked up on their own.
+        parted = {}
+        for word in words.difference(older):
+            core = word.rstrip(SIGNS)
+            parted[word] = (core, word[len(core) :]) if core[-1:].isalpha() else (word, "")
         new = []
-        for word in words:
-            if word in self.older:
-                self.known[word] = self.older[word]
-            elif MARK in word:
-                self.known[word] = self._ids(word).tobytes()
+        for part in {part for parts in parted.values() for part in parts}.difference(known):
+            if part in older:
+                known[part] = older[part]
+            elif MARK in part:
+                known[part] = self._ids(part).tobytes()
             else:
-                new.append(word)
+                new.append(part)
         for at in range(0, len(new), 2000):
-            part = new[at : at + 2000]
-            ids = self._ids(f" {MARK} ".join(part))
+            some = new[at : at + 2000]
+            ids = self._ids(f" {MARK} ".join(some))
             cuts = np.flatnonzero(ids == self.mark)
-            if len(cuts) == len(part) - 1:
+            if len(cuts) == len(some) - 1:
                 ends = [*(cuts * 4).tolist(), len(ids) * 4]
                 data, start = ids.tobytes(), 0
-                for word, end in zip(part, ends):
-                    self.known[word] = data[start:end]
+                for part, end in zip(some, ends):
+                    known[part] = data[start:end]
                     start = end + 4
             else:
-                self.known.update((word, self._ids(word).tobytes()) for word in part)
+                known.update((part, self._ids(part).tobytes()) for part in some)
+        known.update((word, known[core] + known[signs]) for word, (core, signs) in parted.items() if signs)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
