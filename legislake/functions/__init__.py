@@ -8,6 +8,7 @@ from legislake.functions.scalars import (
     decode_utf8,
     display_name,
     empty_to_null,
+    json_texts_are_strings,
     original_cosponsor_flag,
     parse_date,
     parse_int,
@@ -24,6 +25,7 @@ __all__ = [
     "decode_utf8",
     "display_name",
     "empty_to_null",
+    "json_texts_are_strings",
     "original_cosponsor_flag",
     "parse_date",
     "parse_int",

@@ -127,12 +127,13 @@ def action_id(billtype: Column, billnumber: Column, congress: Column, action_seq
     """A 64-bit action id determined by the bill key and the action's position.
 
     Bills in the covered ranges get a packed id (congress, type, number and
-    position in disjoint bit fields), which is unique by construction; any key
-    outside those ranges falls back to a 64-bit hash of the same values.
+    position in disjoint bit fields), which is unique by construction and never
+    negative. Any other key gets a negative 64-bit hash of the same values, so
+    the two kinds cannot meet.
     """
     type_index = F.array_position(F.array(*[F.lit(t) for t in BILL_TYPES]), billtype) - 1
     in_range = (
-        (congress >= 0) & (congress < 1024) & (type_index >= 0) & (billnumber >= 0) & (action_seq >= 0) & (action_seq < (1 << 20))
+        (congress >= 0) & (congress < 512) & (type_index >= 0) & (billnumber >= 0) & (action_seq >= 0) & (action_seq < (1 << 20))
     )
     packed = (
         F.shiftleft(congress.cast("long"), 54)
@@ -140,7 +141,8 @@ def action_id(billtype: Column, billnumber: Column, congress: Column, action_seq
         .bitwiseOR(F.shiftleft(billnumber.cast("long"), 20))
         .bitwiseOR(action_seq.cast("long"))
     )
-    return F.when(in_range, packed).otherwise(F.xxhash64(billtype, billnumber, congress, action_seq))
+    hashed = F.xxhash64(billtype, billnumber, congress, action_seq).bitwiseOR(F.lit(-(1 << 63)))
+    return F.when(in_range, packed).otherwise(hashed)
 
 
 def _xml_rows(parsed: DataFrame) -> DataFrame:

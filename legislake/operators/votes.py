@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legislake.functions import decode_utf8, empty_to_null, parse_date, vote_position
+from legislake.functions import decode_utf8, empty_to_null, json_texts_are_strings, parse_date, vote_position
 from legislake.sources import schemas as S
 
 VOTE_COLUMNS = [
@@ -33,7 +33,11 @@ def parse_vote_json(files: DataFrame) -> DataFrame:
     """Add `v` (the parsed roll call, NULL on failure) and `error`."""
     text, valid = decode_utf8("content")
     j = F.from_json(text, S.JSON_VOTE, S.PARSE_OPTIONS)
-    error = F.when(~valid, F.lit("not UTF-8")).when(j.isNull() | j[S.CORRUPT].isNotNull(), F.lit("malformed JSON"))
+    error = (
+        F.when(~valid, F.lit("not UTF-8"))
+        .when(j.isNull() | j[S.CORRUPT].isNotNull(), F.lit("malformed JSON"))
+        .when(~json_texts_are_strings(text, S.JSON_VOTE, S.CORRUPT), F.lit("a text field holds another type"))
+    )
     return files.withColumn("error", error).withColumn("v", F.when(F.col("error").isNull(), j))
 
 

@@ -22,13 +22,15 @@ def test_votes_ballots_and_rejects(spark):
             (1, vote_path(118, 2023, "h4"), vote_json(vote_id="")),
             (1, vote_path(118, 2023, "h5"), vote_json(vote_id="h5", number="5")),
             (1, vote_path(118, 2023, "h6"), vote_json(vote_id="h6", votes={"Yea": [True]})),
+            (1, vote_path(118, 2023, "h9"), vote_json(vote_id="h9", question=5)),
+            (1, vote_path(118, 2023, "h10"), vote_json(vote_id="h10", bill={"congress": 118, "number": 3, "type": {}})),
             (1, vote_path(100, 1988, "h7"), vote_json(vote_id="h7")),
             (2, vote_path(118, 2023, "h8"), vote_json(vote_id="h8", date="", congress=None, bill={"congress": 117, "number": 3, "type": "s"})),
         ],
     )
     ing = VoteIngest(d)
     rejects = {r.path.split("/")[-2]: r.reason for r in ing.rejects.collect()}
-    assert rejects == {"h2": "bad_ballot", "h3": "bad_date", "h4": "no_vote_id", "h5": "parse", "h6": "bad_ballot"}
+    assert rejects == {"h2": "bad_ballot", "h3": "bad_date", "h4": "no_vote_id", "h5": "parse", "h6": "bad_ballot", "h9": "parse", "h10": "parse"}
     votes = {r.voteid: r for r in ing.votes.collect()}
     assert set(votes) == {"h1-118.2023", "h8"}
     v = votes["h1-118.2023"]
