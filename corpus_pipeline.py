@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legislake.llm import language, queries, secrets, simhash
+from legislake.llm import language, packing, queries, secrets, simhash
 from legislake.session import scratch_path
 
 
@@ -40,8 +40,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return queries.pack(docs)
+    """The token ids of every piece of every document and its place in the training sequences."""
+    return packing.assign_sequences(packing.tokenize(docs, queries.tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -71,19 +71,14 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Documents packed into sequences of 4096 tokens; each piece's ids are represented by their checksum."""
-    pieces = packing.tokenize(docs, tokenizer_file("word_bpe_49k.json"))
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences, with a checksum of its ids."""
+    pieces = packing.tokenize(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length"
     )
 
 
-def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the packed training sequences."""
-    return pack(read(spark, source_dir, "documents"))
-
-
 def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")

@@ -5,7 +5,11 @@ import sys
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from legislake.llm import queries
 
 
 def test_stages_take_effect(spark, data_root):
@@ -24,3 +28,7 @@ def test_stages_take_effect(spark, data_root):
     assert clean.where("doc_id = 1000003").first()["text"] == "and the of [SECRET] that"
     packed = corpus_pipeline.pack_sequences(spark, clean, folder)
     assert packed.select("doc_id").distinct().count() == clean.count()
+    plain = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
+    ids = b"".join(r["ids"] for r in packed.where("doc_id = 1000003").orderBy("start").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode("and the of [SECRET] that", add_special_tokens=False).ids + [2]
+    assert packed.where("length(ids) != 4 * length").count() == 0
