@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,13 +27,15 @@ TOKEN = re.compile(
     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
     re.S | re.I,
 )
-# Elements that hold no article text, and words of class, id and role that say the same of any element.
+# Elements that hold no article text, and class, id and role names that say the same of others unless they hold an article or heading.
 APART = {"nav", "aside", "footer", "header", "form", "button", "head", "dialog", "menu"}
-APART_WORDS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?"""
-    r"""|cookies?|consent|notice|newsletter|subscribe|share|social|related|comments?|footer|header|popup|modal|widget)(?![a-z])""",
-    re.I,
+APART_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
+    r"|cookies?|consent|notice|newsletter|subscribe|share|social|related|comments?|footer|header|popup|modal|widget)"
 )
+APART_NAME = re.compile(rf"{APART_WORD}(?:[-_]+{APART_WORD})*", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
+ARTICLE = {"article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = set("a abbr b bdi bdo cite code em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 
 
@@ -49,6 +52,15 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
+def named_apart(attributes: str) -> bool:
+    """Whether a whole class, id or role name marks an element as no article text."""
+    return any(
+        APART_NAME.fullmatch(word)
+        for name, *values in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")
+        for word in "".join(values).split()
+    )
+
+
 def without_apart(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
     """The tokens outside elements that hold no article text. Such an element without an end loses its tag only."""
     closing: dict[int, int] = {}
@@ -58,10 +70,16 @@ def without_apart(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str
             opened.setdefault(name, []).append(i)
         elif kind == "close" and opened.get(name):
             closing[opened[name].pop()] = i
+    article = [i for i, (kind, name, _) in enumerate(parts) if kind == "open" and name in ARTICLE]
+
+    def holds_article(i: int) -> bool:
+        at = bisect_left(article, i)
+        return at < len(article) and article[at] <= closing.get(i, i)
+
     kept, i = [], 0
     while i < len(parts):
         kind, name, text = parts[i]
-        if kind == "open" and name not in ("html", "body") and (name in APART or text and APART_WORDS.search(text)):
+        if kind == "open" and name not in ("html", "body") and (name in APART or text and named_apart(text) and not holds_article(i)):
             i = closing.get(i, i)
         else:
             kept.append(parts[i])

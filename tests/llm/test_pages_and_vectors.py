@@ -21,6 +21,12 @@ def test_article_text_without_its_surroundings(spark, data_root):
     assert got == {1: "Head & line First bold text. After <b> 5 > 4 End.", 2: "", 3: "", 4: "plain words", 5: "x"}
 
 
+def test_layout_names_do_not_remove_articles_or_headings():
+    page = """<body class="sidebar"><div id="main" class="widget"><article class="post has-sidebar social"><h2 id="related-work">Related work</h2>
+    <p class="no-comments" title="class=ad">One two.</p><div class="box sidebar">Side</div><p class='cookie-banner'>Cookies</p><h3 id=comments>Last</h3></article></div>"""
+    assert html.main_text(page, {}) == "Related work One two. Last"
+
+
 def test_whole_articles_of_given_pages(spark, data_root):
     """On pages with one article element, every word of it is returned and no other."""
     import html as chars
