@@ -4,7 +4,7 @@ Every word scores one, every tag costs its weight: the log-odds of standing outs
 rather than inside an article, learned from pages that mark their article with an
 `article` or `main` element. One linear scan finds the contiguous region of the highest
 score. Elements that are never article text (menus, footers, adverts, forms, reader
-comments and the like) are taken out whole before the scan.
+comments and the like) are taken out whole before tags are weighed and scanned.
 
 Null pages and pages without text give an empty text. Repeated pages give equal texts.
 """
@@ -118,7 +118,7 @@ def tag_weights(pages: DataFrame, column: str = "html", sample: int = 2000) -> d
         for batch in batches:
             for page in batch["page"].to_pylist():
                 depth = 0
-                for kind, name, _ in tokens(page):
+                for kind, name, _ in without_apart(list(tokens(page))):
                     edge = name in ("article", "main")
                     depth -= edge and kind == "close"
                     if kind != "text":

@@ -27,6 +27,13 @@ def test_layout_names_do_not_remove_articles_or_headings():
     assert html.main_text(page, {}) == "Related work One two. Last"
 
 
+def test_lists_and_links_at_the_edges_of_an_article(spark, data_root):
+    weights = html.tag_weights(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+    page = """<nav><ul><li><a href="/">Menu</a></li></ul></nav><article><h1>Head</h1><ul><li><a href="#a">First</a></li><li>Second</li></ul>
+    <p>Some words of text.</p><ul><li>Third</li><li><a href="/b">Fourth</a></li></ul><p>End.</p></article><footer>Foot</footer>"""
+    assert html.main_text(page, weights) == "Head First Second Some words of text. Third Fourth End."
+
+
 def test_whole_articles_of_given_pages(spark, data_root):
     """On pages with one article element, every word of it is returned and no other."""
     import html as chars
