@@ -34,6 +34,11 @@ def test_lists_and_links_at_the_edges_of_an_article(spark, data_root):
     assert html.main_text(page, weights) == "Head First Second Some words of text. Third Fourth End."
 
 
+def test_text_behind_closed_pictures_and_custom_elements():
+    for start in ('<svg class="icon"/>', "<svg/>", "<svg viewBox='0 0 1 1' />", "<svg><path d='M0'/><text>x</text></svg>", "<select-box>", "<template-part />", "<select><option>x</select>"):
+        assert html.main_text(f"<p>Before {start} after</p><p>End</p>", {}).split() == ["Before", "after", "End"], start
+
+
 def test_whole_articles_of_given_pages(spark, data_root):
     """On pages with one article element, every word of it is returned and no other."""
     import html as chars
