@@ -20,12 +20,23 @@ from legislake.session import checkpoint_dir
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++(?<=[\w%+-])@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-CARD = r"(?<![\w+])\d(?:[ -]?\d){12,18}(?![\w])"
-PHONE = r"(?<![\w(+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)"
+# Card numbers in one piece or in printed groups; 19 digits in groups only where such cards exist.
+CARD = (
+    r"(?<![\w+])(?:\d{13,19}|(?:5[0678]|6[237])\d\d(?:[ -]\d{4}){3}[ -]\d{3}(?![.-]\d)|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
+)
+# Phone numbers of three, three and four digits, or others with a country code; none ends inside a dotted number.
+PHONE = (
+    r"(?<![\w(+])(?:\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d){5,9}(?<=\d\d)|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w|\.\d)"
+)
+# Card numbers in unusual groups, looked for where no phone number starts.
+LOOSE_CARD = r"(?<![\w+])\d(?:[ -]?\d){12,15}(?!\w|[.-]\d)"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа|Κυρία"
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|Signor|Господин|Κύριος"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|Dr)\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ENTITY = f"{EMAIL}|{IP}|{CARD}|{PHONE}|{NAME}"
+TITLE = rf"(?:{FEMALE}|{MALE}|Dr)\.? "
+WORD = rf"(?!{TITLE})\p{{Lu}}[\p{{L}}'-]+"
+NAME = rf"(?<!\p{{L}}){TITLE}{WORD}(?: {WORD})?"
+ENTITY = f"{EMAIL}|{IP}|{CARD}|{PHONE}|{LOOSE_CARD}|{NAME}"
 
 # Given names by script and gender, and syllables for surnames by script.
 GIVEN = {
