@@ -1,7 +1,7 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
 Found are e-mail addresses, IPv4 addresses, payment-card numbers, phone numbers and names after a
-form of address. Spellings of one identity (upper case, punctuation of a number) share a
+form of address, with all further mentions of these names and their surnames in the same text. Spellings of one identity (upper case, punctuation of a number) share a
 canonical form, and each canonical form gets one surrogate in the whole corpus, so
 mentions stay linked. Surrogates that collide with each other or with a real identity are drawn
 anew until all are distinct. A surrogate keeps the kind and format: digits stay where they
@@ -66,7 +66,7 @@ def canonical(entity: Column) -> Column:
     """One form for all spellings of an identity; of a name, the words after the form of address."""
     kind = kind_of(entity)
     return (
-        F.when(kind == "name", F.regexp_replace(entity, r"^\S+ ", "")).when(kind == "email", F.lower(entity))
+        F.when(kind == "name", F.regexp_replace(entity, f"^{TITLE}", "")).when(kind == "email", F.lower(entity))
         .when(kind == "ip", entity).otherwise(F.regexp_replace(entity, r"\D", ""))
     )
 
@@ -142,14 +142,24 @@ def _in_format(entity: Column, replacement: Column) -> Column:
         "",
     )
     return (
-        F.when(kind.isin("card", "phone"), number).when(kind == "name", F.concat_ws(" ", F.substring_index(entity, " ", 1), replacement))
+        F.when(kind.isin("card", "phone"), number).when(kind == "name", F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), replacement))
         .otherwise(replacement)
     )
 
 
+def entity_pattern(text: Column) -> Column:
+    """The pattern of a text's personal data: all entities, and the names and surnames found in it wherever they stand alone."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), lambda n: F.regexp_replace(n, f"^{TITLE}", ""))
+    # In descending order a longer name comes before its own beginning.
+    known = F.sort_array(F.array_distinct(F.concat(names, F.transform(names, lambda n: F.substring_index(n, " ", -1)))), asc=False)
+    return F.when(F.size(known) > 0, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(known, "|"), F.lit(r")(?!\p{L})"))).otherwise(ENTITY)
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """`doc_id`, the `text` with surrogates in place of personal data, and `n_replaced`, how many mentions were replaced."""
-    found = docs.select("doc_id", "text", F.coalesce(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array()).alias("found"))
+    found = docs.select("doc_id", "text", entity_pattern(F.col("text")).alias("pattern")).select(
+        "*", F.coalesce(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), F.array()).alias("found")
+    )
     clean, marked = found.where("size(found) = 0"), found.where("size(found) > 0")
     # Texts with the same mentions, copies above all, share one row from here on.
     mentions = marked.select("found").distinct().select("found", F.explode(F.array_distinct("found")).alias("entity"))
@@ -164,7 +174,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         "doc_id",
         F.array_join(
             F.zip_with(
-                F.split("text", ENTITY, -1), "found", lambda plain, entity: F.concat(plain, F.coalesce(F.col("written")[entity], F.lit("")))
+                F.split("text", F.col("pattern"), -1), "found", lambda plain, entity: F.concat(plain, F.coalesce(F.col("written")[entity], F.lit("")))
             ),
             "",
         ).alias("text"),
