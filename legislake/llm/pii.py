@@ -13,6 +13,8 @@ repeat a doc_id are cleaned each on its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,8 +86,13 @@ def _script(value: Column, by_script: dict[str, Column]) -> Column:
     )
 
 
-def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: int) -> Column:
-    """A keyed stand-in for a canonical identity; further attempts give others."""
+def _syllables(value: Column, seed: Column, n: int) -> Column:
+    """`n` syllables in the script of the value."""
+    return _script(value, {s: F.concat(*[_draw(seed, i, syllables) for i in range(2, n + 2)]) for s, syllables in SYLLABLES.items()})
+
+
+def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
+    """A keyed stand-in for a canonical identity, of names for the surname; further attempts give others."""
     seed = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, F.lit(str(attempt))), 256)
     digits = F.translate(seed, "abcdef", "274958")
     length = F.length(value)
@@ -97,30 +104,29 @@ def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: in
     octet = lambda at: (F.conv(F.substring(seed, at, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     ip = F.concat_ws(".", F.lit("10"), octet(1), octet(3), octet(5))
     email = F.concat(F.translate(F.substring(seed, 1, 14), "0123456789", "ghijklmnop"), F.lit("@example.com"))
-    # Surnames follow from the surname alone, so a person named with and without a given name stays one.
-    last = F.sha2(F.concat_ws("\0", F.lit(key), F.element_at(F.split(value, " "), -1), F.lit(str(attempt))), 256)
-    surname = F.initcap(_script(value, {s: F.concat(*[_draw(last, i, syllables) for i in range(1, 6)]) for s, syllables in SYLLABLES.items()}))
-    given = _script(
+    # Further attempts give longer surnames, so there are always enough.
+    surname = F.initcap(_syllables(value, seed, 5 + min(attempt, 20)))
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(surname)
+
+
+def given_name(value: Column, gender: Column, key: str, attempt: int) -> Column:
+    """A keyed given name for a full name; each further attempt draws from sixteen times as many, with a second name behind a hyphen."""
+    seed = F.sha2(F.concat_ws("\0", F.lit(key), F.lit("given"), value, F.lit(str(attempt))), 256)
+    first = _script(
         value, {s: F.when(gender == "f", _draw(seed, 1, GIVEN[s, "f"])).otherwise(_draw(seed, 1, GIVEN[s, "m"])) for s in SYLLABLES}
     )
-    name = F.when(value.contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname)
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(name)
+    return F.concat(first, F.lit("-"), F.initcap(_syllables(value, seed, min(attempt, 20)))) if attempt else first
 
 
-def distinct_surrogates(identities: DataFrame, key: str) -> DataFrame:
-    """`kind`, `value` and `surrogate` for distinct identities (`kind`, `value`, `gender`).
+def _settle(waiting: DataFrame, taken: DataFrame, draw: Callable[[int], Column]) -> DataFrame:
+    """`kind`, `value` and a `surrogate` for each that is neither taken nor anyone else's.
 
-    Collision check: a surrogate must be no real identity and no one else's surrogate. Of those that
-    draw the same one, the smallest value keeps it and the others draw again.
+    Of those that draw the same one, the smallest value keeps it and the others draw again.
     """
-    checkpoint_dir(identities.sparkSession)
-    waiting = identities.checkpoint()
-    taken = waiting.select("kind", F.col("value").alias("surrogate"))
     settled, attempt = None, 0
     while settled is None or not waiting.isEmpty():
-        drawn = waiting.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("gender"), key, attempt))
         new = (
-            drawn.join(taken, ["kind", "surrogate"], "left_anti")
+            waiting.withColumn("surrogate", draw(attempt)).join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate").agg(F.min("value").alias("value")).select("kind", "value", "surrogate").checkpoint()
         )
         settled = new if settled is None else settled.union(new)
@@ -130,6 +136,29 @@ def distinct_surrogates(identities: DataFrame, key: str) -> DataFrame:
     return settled
 
 
+def distinct_surrogates(identities: DataFrame, key: str) -> DataFrame:
+    """`kind`, `value` and `surrogate` for distinct identities (`kind`, `value`, `gender`).
+
+    A surrogate is no real identity and no one else's surrogate. Each surname gets one first, which all
+    its bearers share; full names then differ by their given names.
+    """
+    checkpoint_dir(identities.sparkSession)
+    identities = identities.checkpoint()
+    full = (F.col("kind") == "name") & F.col("value").contains(" ")
+    last = F.substring_index("value", " ", -1)
+    single = identities.select("kind", F.when(full, last).otherwise(F.col("value")).alias("value")).distinct().checkpoint()
+    kind, value = F.col("kind"), F.col("value")
+    singles = _settle(single, single.select("kind", value.alias("surrogate")), lambda attempt: surrogate(kind, value, key, attempt))
+    surnames = singles.where("kind = 'name'").select(value.alias("_last"), F.col("surrogate").alias("_surname"))
+    people = identities.where(full).withColumn("_last", last).join(surnames, "_last").checkpoint()
+    return singles.union(
+        _settle(
+            people, people.select("kind", value.alias("surrogate")),
+            lambda attempt: F.concat_ws(" ", given_name(value, F.col("gender"), key, attempt), "_surname"),
+        )
+    )
+
+
 def _in_format(entity: Column, replacement: Column) -> Column:
     """The surrogate written as the entity was: a number's digits in their places, a name behind its form of address."""
     kind = kind_of(entity)
