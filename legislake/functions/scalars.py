@@ -164,24 +164,24 @@ def decode_utf8(content: ColumnOrName) -> tuple[Column, Column]:
     return text, F.coalesce(valid, F.lit(False))
 
 
-def _only_variants(kind: T.DataType) -> T.DataType | None:
+def only_variants(kind: T.DataType) -> T.DataType | None:
     """The type with `variant` for every string in it and all else left out; None when it holds no string."""
     if isinstance(kind, T.StringType):
         return T.VariantType()
     if isinstance(kind, T.ArrayType):
-        inner = _only_variants(kind.elementType)
+        inner = only_variants(kind.elementType)
         return T.ArrayType(inner) if inner else None
     if isinstance(kind, T.StructType):
-        fields = [T.StructField(f.name, inner) for f in kind if (inner := _only_variants(f.dataType))]
+        fields = [T.StructField(f.name, inner) for f in kind if (inner := only_variants(f.dataType))]
         return T.StructType(fields) if fields else None
     return None
 
 
-def _holds_texts(value: Column, kind: T.DataType) -> Column:
+def holds_texts(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType):
-        return F.coalesce(F.forall(value, lambda item: _holds_texts(item, kind.elementType)), F.lit(True))
+        return F.coalesce(F.forall(value, lambda item: holds_texts(item, kind.elementType)), F.lit(True))
     if isinstance(kind, T.StructType):
-        return reduce(and_, [_holds_texts(value[f.name], f.dataType) for f in kind])
+        return reduce(and_, [holds_texts(value[f.name], f.dataType) for f in kind])
     return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
 
 
@@ -190,5 +190,5 @@ def json_texts_are_strings(text: Column, schema: T.StructType, besides: str) ->
 
     `from_json` alone turns numbers and objects in such fields into text.
     """
-    kinds = _only_variants(T.StructType([f for f in schema if f.name != besides]))
-    return _holds_texts(F.from_json(text, kinds), kinds)
+    kinds = only_variants(T.StructType([f for f in schema if f.name != besides]))
+    return holds_texts(F.from_json(text, kinds), kinds)

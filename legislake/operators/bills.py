@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from legislake.functions import (
     bill_status,
@@ -23,6 +24,7 @@ from legislake.functions import (
     parse_date,
     parse_int,
 )
+from legislake.functions.scalars import holds_texts, only_variants
 from legislake.sources import schemas as S
 from legislake.sources.docs import BILL_TYPES
 
@@ -102,17 +104,35 @@ def parse_bill_xml(docs: DataFrame) -> DataFrame:
     )
 
 
+def _texts(c: Column, kind: T.DataType) -> Column:
+    """Variants read in place of a type's text fields, as that type."""
+    if isinstance(kind, T.ArrayType):
+        return F.transform(c, lambda e: _texts(e, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_texts(c[f.name], f.dataType).alias(f.name) for f in kind]))
+    return F.try_variant_get(c, "$", "string")
+
+
 def parse_bill_json(docs: DataFrame, field: str = "content") -> DataFrame:
     """Parse bill JSON documents with the explicit bill schema.
 
     Adds `doc` and `error` (NULL when the bytes are UTF-8 JSON of the bill
-    shape; a leading byte-order mark is allowed).
+    shape, with strings or nulls in its text fields; a leading byte-order mark is
+    allowed). Text fields are read as variants, which keep their types.
     """
     text, valid = decode_utf8(field)
-    parsed = docs.withColumns({"_j": F.from_json(text, S.JSON_BILL, S.PARSE_OPTIONS), "_utf8": valid})
+    fields = T.StructType([f for f in S.JSON_BILL if f.name != S.CORRUPT])
+    kinds = only_variants(fields)
+    schema = T.StructType([*kinds, S.JSON_BILL[S.CORRUPT]])
+    parsed = docs.withColumns({"_j": F.from_json(text, schema, S.PARSE_OPTIONS), "_utf8": valid})
     j = F.col("_j")
-    error = F.when(~F.col("_utf8"), F.lit("not UTF-8")).when(j.isNull() | j[S.CORRUPT].isNotNull(), F.lit("malformed JSON"))
-    return parsed.select(*docs.columns, error.alias("error"), F.when(error.isNull(), j).alias("doc"))
+    error = (
+        F.when(~F.col("_utf8"), F.lit("not UTF-8"))
+        .when(j.isNull() | j[S.CORRUPT].isNotNull(), F.lit("malformed JSON"))
+        .when(~holds_texts(j, kinds), F.lit("a text field holds another type"))
+    )
+    parsed = parsed.withColumn("error", error)
+    return parsed.select(*docs.columns, "error", F.when(F.col("error").isNull(), _texts(j, fields)).alias("doc"))
 
 
 def sidecar_status(sidecar: Column) -> Column:

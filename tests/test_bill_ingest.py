@@ -148,3 +148,11 @@ def test_same_key_from_two_folders_takes_greatest_congress_then_path(spark):
     d = docs(spark, [(1, bill_path(99, "hr", 5), a), (1, bill_path(118, "hr", 5), b)])
     rows = BillIngest(d).bills.collect()
     assert [r.shorttitle for r in rows] == ["From 118"]
+
+
+def test_json_text_fields_of_other_types_are_rejected(spark):
+    # Made-up documents with a number or an object where a text belongs.
+    odd = [{"short_title": 5}, {"summary": {"date": None, "text": {"a": 1}}}, {"actions": [{"acted_at": "1989-02-01", "text": 7}]}, {"short_title": None}]
+    d = docs(spark, [(1, bill_path(101, "hr", n, "data.json"), bill_json(number=str(n), **fields)) for n, fields in enumerate(odd, 1)])
+    ing = BillIngest(d)
+    assert {(r.path.split("/")[-2], r.reason) for r in ing.rejects.collect()} == {("hr1", "parse"), ("hr2", "parse"), ("hr3", "parse")}
