@@ -1,6 +1,6 @@
 """The training-data operators applied to whole tables: one function of (spark, source_dir) each.
 
-`documents`, `pages` and `embeddings` are read as `{source_dir}/{name}.parquet`. Tokenizer files come from
+`documents`, `pages`, `embeddings`, `benchmark` and `labels` are read as `{source_dir}/{name}.parquet`. Tokenizer files come from
 the folder in the environment variable TOKENIZER_DIR.
 """
 
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legislake.llm import bpe, html, language, packing, pii, secrets, simhash, topk, urls, vectors
+from legislake.llm import bpe, codes, html, language, packing, pii, quality, resampling, secrets, simhash, topk, urls, vectors
 
 # Host, path and verdict of the url rules.
 URL_RULES = [
@@ -32,7 +32,7 @@ def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document belongs to the fifth that no language profile is learned from."""
+    """Whether a document belongs to the fifth that no model is learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
@@ -111,3 +111,28 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text with surrogates in place of personal data."""
     return pii.pseudonymize(read(spark, source_dir, "documents"), key=os.environ.get("PSEUDONYM_KEY", "legislake"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 16-byte code for every usable embedding, its error and that of its label, and a digest of the codebooks."""
+    coded, books = codes.encode(read(spark, source_dir, "embeddings").select("vec_id", "label", "embedding"))
+    return codes.with_group_error(coded, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(codes.digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of the twentieth that is drawn by it."""
+    return resampling.resample(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that each document is good text, learned from four fifths of the labels."""
+    docs = read(spark, source_dir, "documents")
+    net = quality.train(docs, read(spark, source_dir, "labels"), ~held_out(F.col("doc_id")))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.score(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
