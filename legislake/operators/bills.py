@@ -135,12 +135,10 @@ def parse_bill_json(docs: DataFrame, field: str = "content") -> DataFrame:
     return parsed.select(*docs.columns, "error", F.when(F.col("error").isNull(), _texts(j, fields)).alias("doc"))
 
 
-def sidecar_status(sidecar: Column) -> Column:
-    """The raw `status` of a sidecar bill JSON; '' when absent, unparseable or null."""
-    text, valid = decode_utf8(sidecar)
-    j = F.from_json(text, S.JSON_BILL, S.PARSE_OPTIONS)
-    ok = sidecar.isNotNull() & valid & j.isNotNull() & j[S.CORRUPT].isNull()
-    return F.when(ok, _nz(j["status"])).otherwise(F.lit(""))
+def with_sidecar_status(docs: DataFrame) -> DataFrame:
+    """Adds `raw_status`, the `status` of the bill JSON in `sidecar`; '' when that is absent, null or does not parse."""
+    parsed = parse_bill_json(docs, "sidecar")
+    return parsed.select(*docs.columns, _nz(F.col("doc.status")).alias("raw_status"))
 
 
 def action_id(billtype: Column, billnumber: Column, congress: Column, action_seq: Column) -> Column:
@@ -386,7 +384,7 @@ def normalize_bill_documents(documents: DataFrame) -> DataFrame:
     so persisting the result keeps only parsed fields. A failed document keeps
     its path, seq and reason; its bill columns are meaningless and never stored.
     """
-    xml = parse_bill_xml(documents.where(F.col("format") == "xml").withColumn("raw_status", sidecar_status(F.col("sidecar"))))
+    xml = parse_bill_xml(with_sidecar_status(documents.where(F.col("format") == "xml")))
     js = parse_bill_json(documents.where(F.col("format") == "json"))
     rows = _xml_rows(xml).unionByName(_json_rows(js))
     return rows.withColumn("reason", rejection_reason())

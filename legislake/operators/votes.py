@@ -118,10 +118,11 @@ def votes_table(winners: DataFrame) -> DataFrame:
 
 def member_entries(winners: DataFrame) -> DataFrame:
     """Ballot entries of the winning files that name a member: objects with a non-empty id."""
-    ex = winners.select("voteid", F.explode("ballots").alias("b")).where(F.col("b.kind").startswith("OBJECT"))
+    ex = winners.select("voteid", "congress", F.explode("ballots").alias("b")).where(F.col("b.kind").startswith("OBJECT"))
     e = F.col("b.entry")
     return ex.select(
         "voteid",
+        "congress",
         F.try_variant_get(e, "$.id", "string").alias("bioguide_id"),
         F.try_variant_get(e, "$.display_name", "string").alias("display_name"),
         F.try_variant_get(e, "$.party", "string").alias("party"),
@@ -131,13 +132,13 @@ def member_entries(winners: DataFrame) -> DataFrame:
     ).where(F.coalesce(F.col("bioguide_id"), F.lit("")) != "")
 
 
-def vote_members_table(winners: DataFrame) -> DataFrame:
-    """One ballot per (voteid, member); the smallest (raw key, position) wins a repeat."""
+def ballots_table(winners: DataFrame) -> DataFrame:
+    """One ballot per (voteid, member), with its vote's congress; the smallest (raw key, position) wins a repeat."""
     entries = member_entries(winners)
     first = F.min_by(F.struct("display_name", "party", "state", "raw_key"), F.struct("raw_key", "pos"))
     return (
         entries.groupBy("voteid", "bioguide_id")
-        .agg(first.alias("m"))
+        .agg(first.alias("m"), F.any_value("congress").alias("congress"))
         .select(
             "voteid",
             "bioguide_id",
@@ -145,5 +146,6 @@ def vote_members_table(winners: DataFrame) -> DataFrame:
             empty_to_null(F.col("m.party")).alias("party"),
             empty_to_null(F.col("m.state")).alias("state"),
             vote_position(F.col("m.raw_key")).alias("position"),
+            "congress",
         )
     )

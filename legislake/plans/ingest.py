@@ -155,9 +155,14 @@ class VoteIngest:
     def votes(self) -> DataFrame:
         return V.votes_table(self.winners)
 
+    @cached_property
+    def ballots(self) -> DataFrame:
+        """`vote_members` with the congress of each ballot's vote, by which the stored table is partitioned."""
+        return V.ballots_table(self.winners)
+
     @cached_property
     def vote_members(self) -> DataFrame:
-        return V.vote_members_table(self.winners)
+        return self.ballots.drop("congress")
 
     def tables(self) -> dict[str, DataFrame]:
         return {"votes": self.votes, "vote_members": self.vote_members}

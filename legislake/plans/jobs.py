@@ -24,6 +24,7 @@ from legislake.operators import search as S
 from legislake.operators import votes as V
 from legislake.plans import analytics as A
 from legislake.plans import pipeline as P
+from legislake.plans import sync as Y
 from legislake.plans.ingest import BillIngest, VoteIngest
 from legislake.session import scratch_path
 from legislake.sources import docs as D
@@ -207,7 +208,7 @@ def quarantine_invalid(spark: SparkSession, source_dir: str) -> DataFrame:
 def sidecar_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per folder whose document is the XML, the raw status of the data.json beside it."""
     docs = BillIngest(read_table(spark, source_dir, "bill_docs")).documents
-    return docs.where(F.col("format") == "xml").select("folder", B.sidecar_status(F.col("sidecar")).alias("raw_status"))
+    return B.with_sidecar_status(docs.where(F.col("format") == "xml")).select("folder", "raw_status")
 
 
 def bill_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,6 +479,13 @@ def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats
 
 
+def stored_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly runs over a new store: per run, every bill and vote it inserted, updated or read again unchanged."""
+    store = Y.open_store(spark, scratch_path(spark, "store"))
+    Y.scheduled_runs(store, *_docs(spark, source_dir))
+    return Y.recorded(store, "changes")
+
+
 def incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bills table after monthly incremental runs over the fetched bill files.
 
@@ -616,9 +624,9 @@ def cascade_delete(spark: SparkSession, source_dir: str, committees: list[str] =
 def write_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the eight tables partitioned by congress in a new folder; rows stored per table and congress."""
     root = scratch_path(spark, "tables")
-    tables = _all_tables(spark, source_dir)
+    tables = _all_tables(spark, source_dir) | {"vote_members": vote_ingest_of(spark, source_dir).ballots}
     P.write_tables(tables, root)
-    return P.stored_counts(spark, list(tables), root)
+    return P.stored_counts({name: spark.read.schema(t.schema).parquet(f"{root}/{name}") for name, t in tables.items()})
 
 
 # ---------------------------------------------------------------- full-text search

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Bill types the ingest covers, in the order of the source tree.
@@ -122,6 +122,11 @@ def vote_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def path_congress(path: Column) -> Column:
+    """The congress in a fetched path, NULL without one."""
+    return _congress(F.regexp_extract(path, r"^congress/data/(\d+)/", 1))
+
+
 def manifest_kind(path: Column) -> Column:
     """`bills` or `votes`, from the folder kind in a fetched path."""
     return F.when(path.rlike(r"^congress/data/[^/]+/votes/"), F.lit("votes")).otherwise(F.lit("bills"))
@@ -198,12 +203,43 @@ def bill_picks(docs: DataFrame) -> DataFrame:
         F.max_by(file, F.when(is_xml, F.col("seq"))).alias("xml"),
         F.max_by(file, F.when(~is_xml, F.col("seq"))).alias("json"),
     )
+    return _as_picks(agg)
+
+
+def bill_picks_over(docs: DataFrame, period: str) -> DataFrame:
+    """The picks of `bill_picks` as of each `period` (a column of `docs`) in which a folder received files.
+
+    Rows are reduced per (folder, period) first, so a running pick over a folder's periods sees one row
+    each, however many versions a hot folder has.
+    """
+    parts = bill_file_parts(docs).withColumn("sha256", F.sha2(F.col("content"), 256))
+    is_xml = F.col("format") == "xml"
+    file = F.struct("path", "seq", "sha256", "fetched_at")
+    reduced = parts.groupBy("folder", "congress", "billtype", period).agg(
+        F.max_by(file, F.when(is_xml, F.col("seq"))).alias("xml"),
+        F.max_by(file, F.when(~is_xml, F.col("seq"))).alias("json"),
+    )
+    upto = Window.partitionBy("folder").orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = reduced.select(
+        "folder",
+        "congress",
+        "billtype",
+        period,
+        F.max_by("xml", F.col("xml.seq")).over(upto).alias("xml"),
+        F.max_by("json", F.col("json.seq")).over(upto).alias("json"),
+    )
+    return _as_picks(running, period)
+
+
+def _as_picks(files: DataFrame, *others: str) -> DataFrame:
+    """The pick of each folder from its current `xml` and `json`."""
     chosen = F.coalesce(F.col("xml"), F.col("json"))
     has_xml = F.col("xml").isNotNull()
-    return agg.select(
+    return files.select(
         "folder",
         "congress",
         "billtype",
+        *others,
         chosen["path"].alias("path"),
         chosen["seq"].alias("seq"),
         F.when(has_xml, F.lit("xml")).otherwise(F.lit("json")).alias("format"),
@@ -214,6 +250,33 @@ def bill_picks(docs: DataFrame) -> DataFrame:
     )
 
 
+def vote_picks_over(docs: DataFrame, period: str) -> DataFrame:
+    """The picks of `vote_picks` as of each `period` (a column of `docs`) in which a file was fetched."""
+    files = _vote_files(docs).withColumn("sha256", F.sha2(F.col("content"), 256))
+    version = F.struct("seq", "sha256", "fetched_at")
+    reduced = files.groupBy("path", period).agg(F.max_by(version, "seq").alias("v"))
+    upto = Window.partitionBy("path").orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = reduced.select("path", period, F.max_by("v", F.col("v.seq")).over(upto).alias("v"))
+    return _vote_parts(running.select("path", period, "v.*"))
+
+
+def _vote_files(docs: DataFrame) -> DataFrame:
+    """Rows of roll-call `data.json` files."""
+    found = docs.where(F.col("path").rlike(_VOTE_FILE))
+    return found.where(_congress(F.regexp_extract("path", _VOTE_FILE, 2)) >= FIRST_VOTE_CONGRESS)
+
+
+def _vote_parts(files: DataFrame) -> DataFrame:
+    """Adds the `folder`, `congress` and `year` that a roll-call file's path names."""
+    p = F.col("path")
+    return files.select(
+        F.regexp_extract(p, _VOTE_FILE, 1).alias("folder"),
+        _congress(F.regexp_extract(p, _VOTE_FILE, 2)).alias("congress"),
+        F.regexp_extract(p, _VOTE_FILE, 3).alias("year"),
+        *files.columns,
+    )
+
+
 def _bytes_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`(path, seq, content)` for the wanted versions; the semi-join runs before any shuffle of bytes."""
     rows = docs.select("path", "seq", "content").join(wanted, ["path", "seq"], "left_semi")
@@ -241,24 +304,9 @@ def with_bill_content(picks: DataFrame, docs: DataFrame) -> DataFrame:
 
 def vote_picks(docs: DataFrame) -> DataFrame:
     """`vote_documents` by hash: the current version of each roll-call file as `(path, seq, sha256)`."""
-    p = F.col("path")
-    tagged = (
-        docs.where(p.rlike(_VOTE_FILE))
-        .withColumn("congress", _congress(F.regexp_extract(p, _VOTE_FILE, 2)))
-        .where(F.col("congress") >= FIRST_VOTE_CONGRESS)
-        .withColumn("sha256", F.sha2(F.col("content"), 256))
-    )
     newest = F.max_by(F.struct("seq", "sha256", "fetched_at"), "seq")
-    cur = tagged.groupBy("path").agg(newest.alias("v")).select("path", "v.seq", "v.sha256", "v.fetched_at")
-    return cur.select(
-        F.regexp_extract(p, _VOTE_FILE, 1).alias("folder"),
-        _congress(F.regexp_extract(p, _VOTE_FILE, 2)).alias("congress"),
-        F.regexp_extract(p, _VOTE_FILE, 3).alias("year"),
-        "path",
-        "seq",
-        "sha256",
-        "fetched_at",
-    )
+    files = _vote_files(docs).withColumn("sha256", F.sha2(F.col("content"), 256))
+    return _vote_parts(files.groupBy("path").agg(newest.alias("v")).select("path", "v.*"))
 
 
 def with_vote_content(picks: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 import os
 
 from legislake.plans import pipeline as P
+from legislake.plans import sync as Y
+from legislake.plans.ingest import BillIngest
+from legislake.sources.docs import read_table
 
 
 def test_write_tables_replaces_and_clears_partitions(spark, scratch):
@@ -14,36 +17,21 @@ def test_write_tables_replaces_and_clears_partitions(spark, scratch):
     assert got == [("v1", 117), ("v2", 118), ("v3", None), ("v4", 118)]
     # A whole-table write clears partitions whose rows vanished.
     P.write_tables({"votes": spark.createDataFrame([("v1", 118)], "voteid string, congress int")}, scratch)
-    counts = {(r.table_name, r.congress): r.rows for r in P.stored_counts(spark, ["votes"], scratch).collect()}
+    counts = {(r.table_name, r.congress): r.rows for r in P.stored_counts({"votes": spark.read.parquet(f"{scratch}/votes")}).collect()}
     assert counts == {("votes", 118): 1}
 
 
 def test_full_load_writes_tables_quarantine_and_manifest(spark, scratch, data_root):
-    from legislake.sources.docs import read_table
-
     docs = read_table(spark, os.path.join(data_root, "odd"), "bill_docs")
-    stats = P.full_bill_load(spark, docs, scratch)
+    stats = P.full_load(spark, "bills", docs, scratch)
     total = stats.where("kind is null").first()
     assert total.candidates == total.processed + total.failed
-    names = set(os.listdir(scratch))
-    assert {"bills", "bill_actions", "_manifests", "_quarantine"} <= names
-    manifest = spark.read.parquet(os.path.join(scratch, "_manifests", "bills"))
-    assert manifest.count() == total.processed
-
-
-def test_merged_votes_rewrite_only_touched_partitions_and_clear_emptied_ones(spark, scratch):
-    from legislake.operators import merge as M
-
-    schema = "voteid string, congress int, question string"
-    stored = spark.createDataFrame([("v1", 117, "a"), ("v2", 116, "b"), ("v3", 118, "c")], schema)
-    P.write_tables({"votes": stored}, scratch)
-    untouched = file_times(os.path.join(scratch, "votes", "congress=116"))
-    moved = spark.createDataFrame([("v1", 118, "a"), ("v3", 118, "c2")], schema)
-    parts = M.upsert_votes_partitions(stored, moved).checkpoint()
-    P.write_merged("votes", parts, M.touched_congresses(moved, stored.where("voteid = 'v1'")), scratch)
-    got = sorted((r.voteid, r.congress, r.question) for r in spark.read.parquet(os.path.join(scratch, "votes")).collect())
-    assert got == [("v1", 118, "a"), ("v2", 116, "b"), ("v3", 118, "c2")]
-    assert file_times(os.path.join(scratch, "votes", "congress=116")) == untouched
+    store = Y.open_store(spark, scratch)
+    last = store.snapshot("bills")
+    assert store.table(last, "bills_manifest").count() == total.processed
+    assert store.table(last, "bills_rejects").count() == total.failed
+    fresh = BillIngest(docs).tables()
+    assert {name: t.count() for name, t in Y.stored_tables(store, "bills").items()} == {name: t.count() for name, t in fresh.items()}
 
 
 def file_times(root):
@@ -51,18 +39,16 @@ def file_times(root):
 
 
 def test_a_second_sync_continues_from_the_store_and_writes_nothing(spark, scratch, data_root):
-    from legislake.sources.docs import read_table
-
     bills, votes, manifest = (read_table(spark, os.path.join(data_root, "sf0.001"), t) for t in ("bill_docs", "vote_docs", "file_manifest"))
     signals = []
     run = lambda docs: P.congress_sync(spark, docs, votes, manifest, store_root=scratch, on_writes=lambda: signals.append(1))[0].collect()
     early = bills.where(f"seq < {bills.approxQuantile('seq', [0.5], 0.0)[0]}")
     assert any(r.processed for r in run(early))
-    first = {r[:2]: r.rows for r in P.stored_counts(spark, ["bills", "votes", "bill_actions"], scratch).collect()}
+    first = {r[:2]: r.rows for r in P.stored_counts(Y.stored_tables(Y.open_store(spark, scratch))).collect()}
     assert any(r.processed for r in run(bills))
-    second = {r[:2]: r.rows for r in P.stored_counts(spark, ["bills", "votes", "bill_actions"], scratch).collect()}
+    second = {r[:2]: r.rows for r in P.stored_counts(Y.stored_tables(Y.open_store(spark, scratch))).collect()}
     for key, rows in first.items():
-        assert key[0] == "bill_actions" or second[key] >= rows
+        assert key[0] not in ("bills", "votes") or second[key] >= rows
     before = file_times(scratch)
     again = run(bills)
     assert file_times(scratch) == before and len(signals) == 2
@@ -72,7 +58,6 @@ def test_a_second_sync_continues_from_the_store_and_writes_nothing(spark, scratc
 def test_file_tree_source_feeds_the_same_ingest(spark, scratch):
     from helpers import bill_json, bill_xml
 
-    from legislake.plans.ingest import BillIngest
     from legislake.sources.docs import read_file_tree
 
     # Made-up files written as a folder tree.
