@@ -23,7 +23,10 @@ from legislake.operators import content as T
 from legislake.operators import search as S
 from legislake.operators import votes as V
 from legislake.plans import analytics as A
+from legislake.plans import influence as I
 from legislake.plans import pipeline as P
+from legislake.plans import records as N
+from legislake.plans import report as R
 from legislake.plans import sync as Y
 from legislake.plans.ingest import BillIngest, VoteIngest
 from legislake.session import scratch_path
@@ -623,10 +626,50 @@ def cascade_delete(spark: SparkSession, source_dir: str, committees: list[str] =
 
 def write_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the eight tables partitioned by congress in a new folder; rows stored per table and congress."""
+    return P.stored_counts(_stored(spark, source_dir))
+
+
+def _stored(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The eight tables written to a new folder, partitioned by congress, and read from there."""
     root = scratch_path(spark, "tables")
     tables = _all_tables(spark, source_dir) | {"vote_members": vote_ingest_of(spark, source_dir).ballots}
     P.write_tables(tables, root)
-    return P.stored_counts({name: spark.read.schema(t.schema).parquet(f"{root}/{name}") for name, t in tables.items()})
+    return {name: spark.read.schema(t.schema).parquet(f"{root}/{name}") for name, t in tables.items()}
+
+
+# ---------------------------------------------------------------- reports and records
+
+
+def explore_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All exploration queries over the stored tables: one row per query and result row."""
+    return R.explore_report(_stored(spark, source_dir), scratch_path(spark, "report"))
+
+
+def bill_dossiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One complete record per bill, with all its actions, cosponsors, committees, subjects and votes."""
+    return N.bill_dossiers(_all_tables(spark, source_dir))
+
+
+def member_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per member: bills, attendance and ballots against their own party."""
+    return N.member_profiles(_all_tables(spark, source_dir))
+
+
+def bill_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bills of each congress reached each stage, and how soon after introduction."""
+    b = _bills(spark, source_dir)
+    return N.bill_progress(b.bills, b.bill_actions)
+
+
+def bill_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each bill's status, dates and titles changed over all fetched versions."""
+    return N.bill_history(read_table(spark, source_dir, "bill_docs"))
+
+
+def cosponsor_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members ranked by the support their bills draw from well supported members."""
+    b = _bills(spark, source_dir)
+    return I.cosponsor_influence(b.bills, b.bill_cosponsors)
 
 
 # ---------------------------------------------------------------- full-text search
