@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
-
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_STATES = 120_000
 MAX_PIECES = 250_000
+BLOCK = 1 << 18  # bytes of ids decoded at once
 BYTES = [bytes([b]) for b in range(256)]
 
 
@@ -131,33 +132,23 @@ class Encoder:
 
 
 class Decoder:
-    """Turns ids back into text. A state is the bytes of an unfinished character;
-    its moves map an id to the text it completes and the next state."""
+    """Turns ids back into text. Their bytes are gathered block by block and read by an incremental UTF-8
+    machine, whose state is the unfinished character at a block's end."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.states: dict[bytes, dict] = {b"": {}}
-        self.rest_of = {id(self.states[b""]): b""}
-
-    def _move(self, state: dict, token: int) -> tuple[str, dict]:
-        data = self.rest_of[id(state)] + self.bytes_of[token]
-        text, used = codecs.utf_8_decode(data, "replace", False)
-        rest = data[used:]
-        if rest not in self.states:
-            self.states[rest] = {}
-            self.rest_of[id(self.states[rest])] = rest
-        move = state[token] = (text, self.states[rest])
-        return move
+        self.machine = codecs.getincrementaldecoder("utf-8")
+
+    def stream(self, blocks: Iterable[bytes]) -> Iterator[str]:
+        """The text each block of ids completes; a character left unfinished at the end becomes U+FFFD."""
+        machine, bytes_of = self.machine("replace"), self.bytes_of.__getitem__
+        for block in blocks:
+            yield machine.decode(b"".join(map(bytes_of, np.frombuffer(block, "<u4").tolist())))
+        yield machine.decode(b"", True)
 
     def decode(self, ids: bytes) -> str:
-        """Text of little-endian unsigned 32-bit ids; a character left unfinished becomes U+FFFD."""
-        state, out = self.states[b""], []
-        for token in np.frombuffer(ids, "<u4").tolist():
-            text, state = state.get(token) or self._move(state, token)
-            out.append(text)
-        if self.rest_of[id(state)]:
-            out.append("\ufffd")
-        return "".join(out)
+        """Text of little-endian unsigned 32-bit ids."""
+        return "".join(self.stream(ids[at : at + BLOCK] for at in range(0, len(ids), BLOCK)))
 
 
 @lru_cache(2)
