@@ -218,7 +218,8 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     checkpoint_dir(spark)
-    sized = pieces.checkpoint()
+    whole_pieces = pieces.withColumn("_piece", F.monotonically_increasing_id()).checkpoint()
+    sized = whole_pieces.select("_piece", "doc_id", "start", "length")  # other columns join once all places are known
     counts = {r["length"]: r["n"] for r in sized.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places, base, taken = [], 0, Counter()
     for on_grid in (True, False):
@@ -252,9 +253,11 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     whole = Window.partitionBy("sequence_id")
     total = F.sum("length").over(whole)
-    return placed.select(
-        *pieces.columns,
+    placed = placed.select(
+        "_piece",
         "sequence_id",
         (F.sum("length").over(whole.orderBy("_slot", "_turn").rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")).alias("offset"),
         F.when(F.bit_count(total) == 1, total).otherwise(F.lit(capacity)).cast("long").alias("padded_length"),
     )
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "padded_length")]
+    return whole_pieces.select("_piece", *kept).join(placed, "_piece").select(*kept, "sequence_id", "offset", "padded_length")
