@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*/>"""
     r"""|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*)(?:>|\Z)""",
     re.S | re.I,
 )
+# Markup behind a tag that never ends, where no quotes can be trusted.
+LOOSE_TAG = re.compile(r"<[^<>]*>?")
 # Elements that hold no article text, and class, id and role names that say the same of others unless they hold an article or heading.
 APART = {"nav", "aside", "footer", "header", "form", "button", "head", "dialog", "menu"}
 APART_WORD = (
@@ -36,7 +38,7 @@ APART_WORD = (
 )
 APART_NAME = re.compile(rf"{APART_WORD}(?:[-_]+{APART_WORD})*", re.I)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
-ARTICLE = {"article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+HOLDERS = {"article": {"article", "main"}, "title": {"h1"}, "heading": {"h1", "h2", "h3", "h4", "h5", "h6"}}
 INLINE = set("a abbr b bdi bdo cite code em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 
 
@@ -47,7 +49,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         if found.start() > at:
             yield "text", "", page[at : found.start()]
         at = found.end()
-        if found[3]:
+        if found[3] and page[at - 1] != ">":
+            yield "text", "", LOOSE_TAG.sub(" ", page[found.start() :])
+        elif found[3]:
             yield "close" if found[2] else "open", found[3].lower(), found[4]
     if at < len(page):
         yield "text", "", page[at:]
@@ -63,7 +67,10 @@ def named_apart(attributes: str) -> bool:
 
 
 def without_apart(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
-    """The tokens outside elements that hold no article text. Such an element without an end loses its tag only."""
+    """The tokens outside elements that hold no article text. Such an element without an end loses its tag only.
+
+    An element that holds the article stays, such as a form around the whole page, and so does an article's own header.
+    """
     closing: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
     for i, (kind, name, _) in enumerate(parts):
@@ -71,16 +78,30 @@ def without_apart(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str
             opened.setdefault(name, []).append(i)
         elif kind == "close" and opened.get(name):
             closing[opened[name].pop()] = i
-    article = [i for i, (kind, name, _) in enumerate(parts) if kind == "open" and name in ARTICLE]
-
-    def holds_article(i: int) -> bool:
-        at = bisect_left(article, i)
-        return at < len(article) and article[at] <= closing.get(i, i)
+    places = {name: [i for i, (kind, tag, _) in enumerate(parts) if kind == "open" and tag in tags] for name, tags in HOLDERS.items()}
+    articles = [(i, closing.get(i, i)) for i in places["article"]]
+
+    def holds(i: int, what: str) -> bool:
+        at = bisect_left(places[what], i + 1)
+        return at < len(places[what]) and places[what][at] <= closing.get(i, i)
+
+    def in_article(i: int) -> bool:
+        at = bisect_left(articles, (i, 0))
+        return at > 0 and articles[at - 1][1] > i
+
+    def apart(i: int, name: str, attributes: str) -> bool:
+        if name in ("html", "body", "article", "main") or holds(i, "article"):
+            return False
+        if name == "form":
+            return not holds(i, "title")
+        if name == "header":
+            return not (in_article(i) and holds(i, "heading"))
+        return name in APART or bool(attributes) and name not in HOLDERS["heading"] and named_apart(attributes) and not holds(i, "heading")
 
     kept, i = [], 0
     while i < len(parts):
         kind, name, text = parts[i]
-        if kind == "open" and name not in ("html", "body") and (name in APART or text and named_apart(text) and not holds_article(i)):
+        if kind == "open" and apart(i, name, text):
             i = closing.get(i, i)
         else:
             kept.append(parts[i])

@@ -107,3 +107,25 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(r["n_links"] for r in got.values()) >= 0.98 * sum(map(len, links.values()))
     assert {i for i in range(90, 130) if got[i]["component_id"] == 11} == set(range(90, 130))
     assert all(got[i]["component_id"] == i and got[i]["kept"] for i in range(400, 406))
+
+
+def test_elements_around_the_article_stay_and_its_own_header_too():
+    from legislake.llm.html import main_text
+
+    words = "Some words of the story that go on for a while."
+    assert main_text(f"<form id='aspnetForm'><nav>Home News</nav><article><p>{words}</p></article></form>", {}) == words
+    assert main_text(f"<form><h1>Title</h1><p>{words}</p></form><form><input> Search here</form>", {}) == f"Title {words}"
+    page = f"<header><h1>The Site</h1></header><article><header><h1>Title</h1></header><p>{words}</p><footer>Share</footer></article>"
+    assert main_text(page, {}) == f"Title {words}"
+
+
+def test_tags_without_an_end_take_linear_time():
+    import time
+
+    from legislake.llm.html import main_text
+
+    for part in ("<a ", "<a \"", "<a '\" ", "<!", "<svg ", "</", "<a href='x"):
+        start = time.time()
+        main_text("<p>word</p>" + part * (1_000_000 // len(part)), {})
+        assert time.time() - start < 5
+    assert main_text("<p>one</p><p>two <a href='x>three</p><p>four", {}).split()[:2] == ["one", "two"]
