@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from legislake.session import checkpoint_dir
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++(?<=[\w%+-])@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++(?<=[\w%+-])@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 # Card numbers in one piece or in printed groups; 19 digits in groups only where such cards exist.
 CARD = (
