@@ -28,7 +28,9 @@ from legislake.plans import pipeline as P
 from legislake.plans import records as N
 from legislake.plans import report as R
 from legislake.plans import sync as Y
+from legislake.plans import verify as W
 from legislake.plans.ingest import BillIngest, VoteIngest
+from legislake.plans.store import Store
 from legislake.session import scratch_path
 from legislake.sources import docs as D
 from legislake.sources.docs import bill_documents, bill_picks, read_table, vote_documents, vote_picks
@@ -46,13 +48,14 @@ def _plan_key(spark: SparkSession, kind: str, source_dir: str) -> tuple[str, str
 
 
 def forget_plans() -> None:
-    """Drop the shared ingest plans and search indexes, for example after the source tables were rewritten."""
+    """Drop the shared ingest plans, search indexes and stores, for example after the source tables were rewritten."""
     for plan in _PLANS.values():
         plan.unpersist()
     for index in _POSTINGS.values():
         index.unpersist()
     _PLANS.clear()
     _POSTINGS.clear()
+    _STORES.clear()
 
 
 def bill_ingest_of(spark: SparkSession, source_dir: str) -> BillIngest:
@@ -482,11 +485,33 @@ def congress_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats
 
 
+# Stores that scheduled runs filled in this process, per session and source folder.
+_STORES: dict[tuple[str, str, str], Store] = {}
+
+
+def _synced_store(spark: SparkSession, source_dir: str) -> Store:
+    """A store after quarterly runs over the fetched files; runs it has finished are not repeated."""
+    key = _plan_key(spark, "store", source_dir)
+    if key not in _STORES:
+        _STORES[key] = Y.open_store(spark, scratch_path(spark, "store"))
+    Y.scheduled_runs(_STORES[key], *_docs(spark, source_dir))
+    return _STORES[key]
+
+
 def stored_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly runs over a new store: per run, every bill and vote it inserted, updated or read again unchanged."""
-    store = Y.open_store(spark, scratch_path(spark, "store"))
-    Y.scheduled_runs(store, *_docs(spark, source_dir))
-    return Y.recorded(store, "changes")
+    return Y.recorded(_synced_store(spark, source_dir), "changes")
+
+
+def search_index_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per quarterly run, every bill and vote whose entries in the stored search indexes it had to write."""
+    return Y.indexed(_synced_store(spark, source_dir))
+
+
+def verify_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record that quarterly runs left different from a fresh load of all files."""
+    fresh = _all_tables(spark, source_dir) | {"vote_members": vote_ingest_of(spark, source_dir).ballots}
+    return W.store_drift(Y.stored_tables(_synced_store(spark, source_dir)), fresh)
 
 
 def incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
