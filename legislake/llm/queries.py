@@ -109,8 +109,11 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's text with surrogates in place of personal data."""
-    return pii.pseudonymize(read(spark, source_dir, "documents"), key=os.environ.get("PSEUDONYM_KEY", "legislake"))
+    """Every document's text with surrogates in place of personal data.
+
+    Surrogates follow from the secret in PSEUDONYM_KEY; without one, each run draws its own and they cannot be made again.
+    """
+    return pii.pseudonymize(read(spark, source_dir, "documents"), key=os.environ.get("PSEUDONYM_KEY") or os.urandom(32).hex())
 
 
 def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
