@@ -35,6 +35,7 @@ from legislake.session import scratch_path
 from legislake.sources import docs as D
 from legislake.sources.docs import bill_documents, bill_picks, read_table, vote_documents, vote_picks
 from legislake.streaming.ingest import StreamingIngest, run_available
+from legislake.streaming.progress import DeliveryProgress, count_deliveries
 
 
 # Ingest plans built in this process, per session and source folder. Building
@@ -854,6 +855,16 @@ def streaming_vote_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stream_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery of bill or vote files: rows read, versions advanced and documents applied."""
+    reports = []
+    for kind, docs, deliveries in [("bills", "bill_docs", "bill_deliveries"), ("votes", "vote_docs", "vote_deliveries")]:
+        progress = DeliveryProgress(read_table(spark, source_dir, docs), scratch_path(spark, f"progress-{kind}"), kind)
+        count_deliveries(spark, f"{source_dir.rstrip('/')}/{deliveries}.parquet*", progress, scratch_path(spark, f"progress-{kind}-checkpoint"))
+        reports.append(progress.report(spark))
+    return reports[0].unionByName(reports[1])
+
+
 def thumbnail_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     """Selected catalog images left out of the thumbnail plan: unsupported format or no usable size."""
     return T.thumbnail_problems(read_table(spark, source_dir, "image_catalog"))
