@@ -96,6 +96,20 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert topk.top_k(table.limit(0), F.col("vec_id") % 20 == 0, 20).count() == 0
 
 
+def test_top_k_copies_no_vectors_to_blocks_of_queries(spark):
+    """Such copies grow with the square of the table."""
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "vec_id long, embedding array<double>")
+    plan = topk.top_k(table, F.col("vec_id") % 5 == 0, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan and "FlatMapGroupsInArrow" not in plan
+
+
+def test_top_k_keeps_the_smallest_ids_of_many_copies(spark):
+    rows = [(i, [1.0, 0.5] if i % 3 else [0.25, 0.25]) for i in range(900, 0, -1)] + [(1000, [3.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    got = topk.top_k(table, F.col("vec_id") == 20, 4).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(20, 1, 1000, 18432), (20, 2, 1, 5120), (20, 3, 2, 5120), (20, 4, 4, 5120)]
+
+
 def test_near_vectors_match_brute_force(spark):
     rows = odd_vectors(2)
     usable = {i: np.array(v, np.float32).astype(float) for i, v in rows if v and None not in v and any(v) and not math.isnan(v[0])}
