@@ -128,3 +128,20 @@ def test_influence_solves_the_equations(spark):
     assert np.allclose([got[m].influence for m in names], exact, rtol=1e-4, atol=0)
     assert [got[m].support for m in names] == passed.sum(1).astype(int).tolist()
     assert cosponsor_influence(bills.limit(0), given.limit(0)).count() == 0
+
+
+def test_bill_history_parses_each_version_once_and_takes_widely_spaced_numbers(spark, monkeypatch):
+    frame = spark.createDataFrame(
+        [(n, "congress/data/118/bills/hr/hr1/fdsys_billstatus.xml", bytearray(b"<billStatus/>"), dt.datetime(2024, 1, 1)) for n in (1, 2**60)],
+        "seq long, path string, content binary, fetched_at timestamp",
+    )
+    plans = []
+    checkpoint = type(frame).checkpoint
+
+    def recorded(self, *args):
+        plans.append(self._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(type(frame), "checkpoint", recorded)
+    assert bill_history(frame).count() == 0
+    assert max(plan.count("from_xml") for plan in plans) == 1
