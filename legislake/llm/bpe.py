@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding by finite-state machines.
 
 Encoding. A token sequence is the BPE encoding of its bytes exactly when every
-neighbouring pair of tokens is the encoding of the pair's own bytes. That local
-test turns the merge ranks into a finite-state transducer: a configuration is the
-last token and the bytes read since. The transducer is determinised lazily, state by
-state, as text is read. A token leaves as soon as all configurations agree on
-it, which takes at most a token's length of lookahead.
+neighbouring pair of tokens is the encoding of the pair's own bytes. A finite-state
+machine reads the bytes; its state is the longest end of them that begins a token, which
+tells the tokens that may end at this byte. The local test leaves one of them: the last
+token of all that was read, given the last tokens at earlier bytes. Followed back from
+the end, these are the encoding. States are built when text first leads to them.
 
 Decoding. Token ids become text through an incremental UTF-8 machine whose state
 is the unfinished character, so a stream may be cut between any two ids.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_STATES = 120_000
 MAX_PIECES = 250_000
 BLOCK = 1 << 18  # bytes of ids decoded at once
 BYTES = [bytes([b]) for b in range(256)]
@@ -39,31 +38,49 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+class Known(dict):
+    """Ids of short pieces, worked out by `find` when first asked for; a full table takes no more."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.find(piece)
+        if len(piece) < 40 and len(self) < MAX_PIECES:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes text by the ranks.
 
-    Holds at most `MAX_STATES` transducer states and twice `MAX_PIECES` encoded pieces.
-    A full table makes way for a new one, which changes speed and never results.
+    Holds at most twice `MAX_PIECES` encoded pieces; older ones make way, which changes speed and never results.
+    There are no more states than beginnings of tokens.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.pieces_of = regex.compile(pattern).findall
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.beginnings = {token[:n] for token in ranks for n in range(len(token) + 1)}
         self.fits = lru_cache(1 << 18)(self._fits)
-        self.memo: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self._forget_states()
-
-    def _forget_states(self) -> None:
-        # A state holds its configurations, the ids still owed at the end and the moves known so far.
-        self.start = [((-1, b"", ()),), (), {}]
-        self.states = {self.start[0]: self.start}
+        self.states: dict[bytes, tuple] = {}
+        self.start = self._state(b"")
+        self.known, self.older = Known(self._new_piece), {}
+
+    def _state(self, read: bytes) -> tuple[bytes, list[tuple[int, int]], dict[int, tuple]]:
+        """The state after some bytes: their longest end that begins a token, the length and id of tokens that end there, and known moves."""
+        while read not in self.beginnings:
+            read = read[1:]
+        if read not in self.states:
+            ends = [(len(read) - at, self.ranks[read[at:]]) for at in range(len(read)) if read[at:] in self.ranks]
+            self.states[read] = (read, ends, {})
+        return self.states[read]
 
     def _fits(self, left: int, right: int) -> bool:
-        """Whether the two tokens' joined bytes encode to just these two tokens."""
-        parts = [BYTES[b] for b in self.bytes_of[left] + self.bytes_of[right]]
+        """Whether the two tokens' joined bytes encode to just these two tokens; a `left` of -1 stands for none."""
+        tokens = [self.bytes_of[token] for token in (left, right) if token >= 0]
+        parts = [BYTES[b] for b in b"".join(tokens)]
         while len(parts) > 1:
             joins = [self.ranks.get(a + b, 1 << 40) for a, b in zip(parts, parts[1:])]
             best = min(joins)
@@ -71,64 +88,38 @@ class Encoder:
                 break
             at = joins.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [self.bytes_of[left], self.bytes_of[right]]
-
-    def _move(self, state: list, byte: int) -> tuple[list, tuple[int, ...]]:
-        """The next state, and the ids on which every way of reading on agrees."""
-        found, unfinished, rank_of, fits, char = [], self.unfinished, self.ranks.get, self.fits, BYTES[byte]
-        for last, part, owed in state[0]:
-            part += char
-            if part in unfinished:
-                found.append((last, part, owed))
-            token = rank_of(part)
-            if token is not None and (last < 0 or fits(last, token)):
-                found.append((token, b"", (*owed, token)))
-        out = found[0][2]
-        if len(found) > 1:
-            agreed = 0
-            for ids in zip(*[owed for _, _, owed in found]):
-                if ids.count(ids[0]) != len(ids):
-                    break
-                agreed += 1
-            out = out[:agreed]
-        if out:
-            found = [(last, part, owed[len(out) :]) for last, part, owed in found]
-        key = tuple(found)
-        after = self.states.get(key)
-        if after is None:
-            after = self.states[key] = [key, next(owed for _, part, owed in key if not part), {}]
-        move = state[2][byte] = (after, out)
-        return move
+        return parts == tokens
 
     def piece(self, data: bytes) -> list[int]:
         """Ids of one piece of text."""
         if data in self.ranks:
             return [self.ranks[data]]
-        if len(self.states) > MAX_STATES:
-            self._forget_states()
-        state, ids = self.start, []
-        for byte in data:
-            state, out = state[2].get(byte) or self._move(state, byte)
-            if out:
-                ids += out
-        ids += state[1]
-        return ids
+        state, fits = self.start, self.fits
+        last = [(0, -1)]  # length and id of the last token of all bytes read so far
+        for at, byte in enumerate(data, 1):
+            after = state[2].get(byte)
+            if after is None:
+                after = state[2][byte] = self._state(state[0] + BYTES[byte])
+            state = after
+            for end in state[1]:
+                if fits(last[at - end[0]][1], end[1]):
+                    break
+            last.append(end)
+        ids, at = [], len(data)
+        while at:
+            length, token = last[at]
+            ids.append(token)
+            at -= length
+        return ids[::-1]
 
     def _new_piece(self, piece: str) -> bytes:
-        ids = self.older.get(piece) or np.array(self.piece(piece.encode()), "<u4").tobytes()
-        if len(self.memo) >= MAX_PIECES:
-            self.older, self.memo = self.memo, {}
-        if len(piece) < 40:
-            self.memo[piece] = ids
-        return ids
+        return self.older.get(piece) or np.array(self.piece(piece.encode()), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        new = self._new_piece
-        out = []
-        for piece in self.pieces_of(text):
-            out.append(self.memo.get(piece) or new(piece))
-        return b"".join(out)
+        if len(self.known) >= MAX_PIECES:
+            self.older, self.known = self.known, Known(self._new_piece)
+        return b"".join(map(self.known.__getitem__, self.pieces_of(text)))
 
 
 class Decoder:
