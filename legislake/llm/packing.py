@@ -11,16 +11,19 @@ on its own. No documents give no sequences.
 
 from __future__ import annotations
 
+import re
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from legislake.session import checkpoint_dir
 
@@ -28,15 +31,24 @@ CAPACITY = 4096
 GRID = 64
 BUCKET_ROWS = 20_000
 MAX_WORDS = 250_000
+BLOCK = 1 << 21  # bytes of text encoded at once
 MARK = "|"
+# Characters whose lower case might join with a mark behind it, or depend on its place in a word.
+COMPOSABLE = re.compile("[^\x00-\u02ff\u2010-\u2027]").search
 SIGNS = string.punctuation.replace("'", "")  # an apostrophe may start a token of its own with letters
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether the last character is a letter, and still is one as the tokenizer normalizes it (`İ` gets a dot behind it)."""
+    last = word[-1:]
+    return last.isalpha() and (last.isascii() or unicodedata.normalize("NFC", last.lower()).isalpha())
+
+
 class WordTokenizer:
     """A tokenizer that never joins text over spaces, with the ids of known words kept at hand.
 
     New words are encoded together, parted by a mark whose single id shows where each ends.
-    At most twice `MAX_WORDS` words are held; older ones make way.
+    Some `MAX_WORDS` words are held, and as many older ones, which make way; the words of one call are always held.
     """
 
     def __init__(self, content: str):
@@ -45,31 +57,58 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
+        # Runs of plain small letters pass the normalizer unchanged and are never split, so they go straight to the merges.
+        self.merges = Tokenizer.from_str(content)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.ignores_case = self._ids("AÉ").tolist() == self._ids("aé").tolist()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _marked_ids(self, words: list[str]) -> np.ndarray:
+        """Ids of the words with the mark's id between them."""
+        return self._ids(f" {MARK} ".join(words))
+
+    def _letter_ids(self, words: list[str]) -> np.ndarray:
+        """The same for words of plain small letters."""
+        marked = [MARK] * (2 * len(words) - 1)
+        marked[::2] = words
+        return np.array(self.merges.encode_batch_fast([marked], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+
+    def _words(self, text: str) -> list[str]:
+        if self.ignores_case and not COMPOSABLE(text):
+            text = text.lower()  # fewer different words
+        return text.replace("\n", " ").split(" ")
+
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) > MAX_WORDS:
-            self.older, self.known = self.known, {"": b""}
         known, older = self.known, self.older
-        known.update((word, older[word]) for word in words if word in older)
-        # Letters never share a token with the signs behind them, so both are looked up on their own.
-        parted = {}
-        for word in words.difference(older):
+        new, joined = set(), []
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+                continue
+            # Letters never share a token with the signs behind them, so both are looked up on their own.
             core = word.rstrip(SIGNS)
-            parted[word] = (core, word[len(core) :]) if core[-1:].isalpha() else (word, "")
-        new = []
-        for part in {part for parts in parted.values() for part in parts}.difference(known):
+            if len(core) < len(word) and ends_in_letter(core):
+                signs = word[len(core) :]
+                joined.append((word, core, signs))
+                new.update(part for part in (core, signs) if part not in known)
+            else:
+                new.add(word)
+        letters, others = [], []
+        for part in new:
             if part in older:
                 known[part] = older[part]
             elif MARK in part:
                 known[part] = self._ids(part).tobytes()
+            elif part.isalpha() and part == part.lower() and not COMPOSABLE(part):
+                letters.append(part)
             else:
-                new.append(part)
-        for at in range(0, len(new), 2000):
-            some = new[at : at + 2000]
-            ids = self._ids(f" {MARK} ".join(some))
+                others.append(part)
+        for encode, group, at in [(e, g, at) for e, g in ((self._letter_ids, letters), (self._marked_ids, others)) for at in range(0, len(g), 2000)]:
+            some = group[at : at + 2000]
+            ids = encode(some)
             cuts = np.flatnonzero(ids == self.mark)
             if len(cuts) == len(some) - 1:
                 ends = [*(cuts * 4).tolist(), len(ids) * 4]
@@ -79,17 +118,16 @@ class WordTokenizer:
                     start = end + 4
             else:
                 known.update((part, self._ids(part).tobytes()) for part in some)
-        known.update((word, known[core] + known[signs]) for word, (core, signs) in parted.items() if signs)
+        for word, core, signs in joined:
+            known[word] = known[core] + known[signs]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in known})
-            return b"".join([self.known.get(w) or self.older.get(w, b"") for w in words])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > MAX_WORDS:
+            self.older, self.known = self.known, {"": b""}
+        split = [self._words(text) for text in texts]
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(1)
@@ -97,6 +135,19 @@ def _tokenizer(content: str) -> WordTokenizer:
     return WordTokenizer(content)
 
 
+def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most 256 texts, and of one text or at most `BLOCK` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+    start = total = 0
+    for at, size in enumerate(sizes):
+        if at > start and (total + size > BLOCK or at - start == 256):
+            yield batch.slice(start, at - start)
+            start, total = at, 0
+        total += size
+    if sizes:
+        yield batch.slice(start)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_token: int = 2, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of each document: `doc_id`, `start`, `length`, `ids` (little-endian unsigned
     32-bit integers) and `doc_tokens`. Every document ends with `end_token`; pieces hold at most `capacity` ids."""
@@ -107,11 +158,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_token: int = 2, capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(content.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
+            for part in text_blocks(batch):
                 rows = []
-                part = batch.slice(at, 256)
-                for doc, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids = tokenizer.encode(text.as_py() or "") + end
+                texts = [text or "" for text in part["text"].to_pylist()]
+                for doc, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(texts)):
+                    ids += end
                     n = len(ids) // 4
                     cuts = sorted({*range(0, n, capacity), n // GRID * GRID, n})
                     rows += [(doc, s, e - s, ids[4 * s : 4 * e], n) for s, e in zip(cuts, cuts[1:])]
