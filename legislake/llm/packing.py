@@ -35,13 +35,43 @@ BLOCK = 1 << 21  # bytes of text encoded at once
 MARK = "|"
 # Characters whose lower case might join with a mark behind it, or depend on its place in a word.
 COMPOSABLE = re.compile("[^\x00-\u02ff\u2010-\u2027]").search
-SIGNS = string.punctuation.replace("'", "")  # an apostrophe may start a token of its own with letters
+LETTER, SIGN, DIGIT, SPACE = 1, 2, 4, 8
+BLANKS = " \n\r\t"
 
 
-def ends_in_letter(word: str) -> bool:
-    """Whether the last character is a letter, and still is one as the tokenizer normalizes it (`İ` gets a dot behind it)."""
-    last = word[-1:]
-    return last.isalpha() and (last.isascii() or unicodedata.normalize("NFC", last.lower()).isalpha())
+def kind_of(char: str) -> int:
+    """The kinds of neighbour that the character may share a token with, as bits. An apostrophe may start a token with letters."""
+    plain = unicodedata.normalize("NFC", char.lower())  # as the tokenizer sees it: `İ` gets a dot behind it
+    if char in BLANKS:
+        return SPACE
+    if char in string.digits:
+        return DIGIT
+    if char in string.punctuation and char != "'":
+        return SIGN
+    return LETTER if plain.isalpha() else LETTER | SIGN | DIGIT
+
+
+# Latin, Greek and Cyrillic; the last entry stands for all characters behind them.
+KINDS = np.array([*(kind_of(chr(code)) for code in range(0x530)), LETTER | SIGN | DIGIT], np.uint8)
+
+
+def split_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts in order, and how many of them come before each text and in all.
+
+    Words end at white space and where letters, signs and digits meet, as no token reaches over these places.
+    """
+    text = "\n" + "\n".join(texts)
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = KINDS[np.minimum(codes, len(KINDS) - 1)]
+    cuts = np.flatnonzero(np.append(True, (kinds[1:] & kinds[:-1]) == 0))
+    width = (codes > 0x7F).view(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF) + np.uint8(1)
+    words = kinds[cuts] != SPACE
+    ends = np.cumsum(np.add.reduceat(width, cuts, dtype=np.int64)[words])
+    array = pa.LargeStringArray.from_buffers(
+        len(ends), pa.py_buffer(np.append(0, ends)), pa.py_buffer(text.encode().translate(None, BLANKS.encode()))
+    )
+    starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    return array.dictionary_encode(), np.searchsorted(cuts[words], starts)
 
 
 class WordTokenizer:
@@ -54,7 +84,7 @@ class WordTokenizer:
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
         # Runs of plain small letters pass the normalizer unchanged and are never split, so they go straight to the merges.
@@ -76,36 +106,18 @@ class WordTokenizer:
         marked[::2] = words
         return np.array(self.merges.encode_batch_fast([marked], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
 
-    def _words(self, text: str) -> list[str]:
-        if self.ignores_case and not COMPOSABLE(text):
-            text = text.lower()  # fewer different words
-        return text.replace("\n", " ").split(" ")
-
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         known, older = self.known, self.older
-        new, joined = set(), []
+        letters, others = [], []
         for word in words:
             if word in older:
                 known[word] = older[word]
-                continue
-            # Letters never share a token with the signs behind them, so both are looked up on their own.
-            core = word.rstrip(SIGNS)
-            if len(core) < len(word) and ends_in_letter(core):
-                signs = word[len(core) :]
-                joined.append((word, core, signs))
-                new.update(part for part in (core, signs) if part not in known)
-            else:
-                new.add(word)
-        letters, others = [], []
-        for part in new:
-            if part in older:
-                known[part] = older[part]
-            elif MARK in part:
-                known[part] = self._ids(part).tobytes()
-            elif part.isalpha() and part == part.lower() and not COMPOSABLE(part):
-                letters.append(part)
+            elif MARK in word:
+                known[word] = self._ids(word).tobytes()
+            elif word.isalpha() and word == word.lower() and not COMPOSABLE(word):
+                letters.append(word)
             else:
-                others.append(part)
+                others.append(word)
         for encode, group, at in [(e, g, at) for e, g in ((self._letter_ids, letters), (self._marked_ids, others)) for at in range(0, len(g), 2000)]:
             some = group[at : at + 2000]
             ids = encode(some)
@@ -113,21 +125,24 @@ class WordTokenizer:
             if len(cuts) == len(some) - 1:
                 ends = [*(cuts * 4).tolist(), len(ids) * 4]
                 data, start = ids.tobytes(), 0
-                for part, end in zip(some, ends):
-                    known[part] = data[start:end]
+                for word, end in zip(some, ends):
+                    known[word] = data[start:end]
                     start = end + 4
             else:
-                known.update((part, self._ids(part).tobytes()) for part in some)
-        for word, core, signs in joined:
-            known[word] = known[core] + known[signs]
+                known.update((word, self._ids(word).tobytes()) for word in some)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         if len(self.known) > MAX_WORDS:
-            self.older, self.known = self.known, {"": b""}
-        split = [self._words(text) for text in texts]
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.older, self.known = self.known, {}
+        # Without capitals there are fewer different words.
+        words, bounds = split_words([t.lower() if self.ignores_case and not COMPOSABLE(t) else t for t in texts])
+        distinct = words.dictionary.to_pylist()
+        self._learn([word for word in distinct if word not in self.known])
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[bounds].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(1)
@@ -136,11 +151,11 @@ def _tokenizer(content: str) -> WordTokenizer:
 
 
 def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most 256 texts, and of one text or at most `BLOCK` bytes."""
+    """The batch in slices of at most 1024 texts, and of one text or at most `BLOCK` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
     start = total = 0
     for at, size in enumerate(sizes):
-        if at > start and (total + size > BLOCK or at - start == 256):
+        if at > start and (total + size > BLOCK or at - start == 1024):
             yield batch.slice(start, at - start)
             start, total = at, 0
         total += size
